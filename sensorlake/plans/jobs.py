@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import daily, routing
-from sensorlake.operators.parse import encode_line, parse_lines
+from sensorlake.operators import cells, daily, feeds, routing, storage
+from sensorlake.operators.parse import encode_line, parse_lines, storage_fields
 from sensorlake.plans.readings import ReadingsJob
 from sensorlake.session import ensure_session
 from sensorlake.sources import read_table
@@ -168,3 +168,205 @@ def encoded_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("out_key"),
         encode_line(F.col("label"), F.col("day_end"), F.col("value")).alias("out_line"),
     )
+
+
+# Stored tables ----------------------------------------------------------------
+
+
+def raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogued reading, late or not, as a keyed raw row."""
+    return storage.raw_rows(readings_job(spark, tables_dir).classified)
+
+
+def late_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected readings of energy and water sub-meters, keyed like raw rows."""
+    return storage.late_rows(readings_job(spark, tables_dir).classified)
+
+
+def aggregated_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics of closed days keyed by day end and label."""
+    return storage.aggregated_rows(readings_job(spark, tables_dir).report_closed())
+
+
+def stored_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw, aggregated and late rows as one versioned log."""
+    job = readings_job(spark, tables_dir)
+    return storage.versioned_log(
+        storage.raw_rows(job.classified),
+        storage.aggregated_rows(job.report_closed()),
+        storage.late_rows(job.classified),
+    )
+
+
+def storage_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored-row texts and keys of every record outside ``new_topic``."""
+    job = readings_job(spark, tables_dir)
+    rows = storage_fields(job.records.filter(F.col("topic") != routing.NEW_TOPIC))
+    return rows.select(*KEY, "row_key", "sensor_text", "datetime_text", "value_text")
+
+
+def latest_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-version view of the raw table."""
+    return storage.latest_versions(raw_log(spark, tables_dir)).select(
+        "row_key", "sensor", "ts", "value", "arrival", "versions"
+    )
+
+
+def raw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four newest versions of each raw row key."""
+    return storage.newest_versions(raw_log(spark, tables_dir))
+
+
+def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per stored table."""
+    job = readings_job(spark, tables_dir)
+    return storage.store_counts(
+        job.classified, storage.aggregated_rows(job.report_closed()), storage.late_rows(job.classified)
+    )
+
+
+def imported_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The older store's cell export folded into typed records."""
+    ensure_session(spark)
+    return cells.cells_to_rows(read_table(spark, tables_dir, "store_cells"))
+
+
+def latest_datetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest datetime text per table of the cell export."""
+    ensure_session(spark)
+    return cells.latest_datetimes(read_table(spark, tables_dir, "store_cells"))
+
+
+# Feeds over the stored tables -------------------------------------------------------
+
+
+def _stored(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ReadingsJob]:
+    job = readings_job(spark, tables_dir)
+    raw = storage.raw_rows(job.classified)
+    late = storage.late_rows(job.classified)
+    stored = feeds.stored_tables(
+        storage.latest_versions(raw),
+        storage.aggregated_rows(job.report_closed()),
+        storage.latest_versions(late),
+    )
+    return stored, job
+
+
+def feed_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each feed's table at or after its cursor."""
+    stored, _ = _stored(spark, tables_dir)
+    return feeds.scan_since(stored, read_table(spark, tables_dir, "feed_routes"))
+
+
+def feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each feed carries: its table, limited to its sensor local names."""
+    stored, job = _stored(spark, tables_dir)
+    return feeds.route_feeds(stored, read_table(spark, tables_dir, "feed_routes"), job.catalog)
+
+
+def advanced_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed's cursor after one scan, with scanned and delivered counts."""
+    stored, job = _stored(spark, tables_dir)
+    return feeds.feed_cursors(stored, read_table(spark, tables_dir, "feed_routes"), job.catalog)
+
+
+def feed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One JSON message per feed row."""
+    return feeds.feed_messages_json(feed_rows(spark, tables_dir))
+
+
+# Dashboard panels over received feed messages ------------------------------------------
+
+
+def typed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed messages with typed measurement, value and minute."""
+    ensure_session(spark)
+    return feeds.read_feed_json(read_table(spark, tables_dir, "feed_messages"))
+
+
+def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "meter_catalog")
+
+
+def _sensors_named(spark: SparkSession, tables_dir: str, local_names: list[str]) -> DataFrame:
+    cat = _catalog(spark, tables_dir)
+    return cat.filter(F.col("local_name").isin(local_names)).select(
+        "sensor", F.col("sensor").alias("measurement"), "site_id"
+    )
+
+
+def _route(feed: DataFrame, route: str) -> DataFrame:
+    return feed.filter(F.col("route") == route)
+
+
+SITE_CODE = "B000000"
+
+
+def site_feed(spark: SparkSession, tables_dir: str, site_code: str = SITE_CODE) -> DataFrame:
+    """Feed rows of the sensors of one site (by exact name)."""
+    cat = _catalog(spark, tables_dir)
+    sites = read_table(spark, tables_dir, "sites").filter(F.col("site_code") == site_code).select("site_id")
+    names = cat.join(sites, "site_id", "left_semi").select(F.col("sensor").alias("measurement"))
+    return feeds.filter_measurements(typed_feed(spark, tables_dir), names).select(*feeds.FEED_COLUMNS)
+
+
+def period_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows of January 2020."""
+    return feeds.filter_time_range(typed_feed(spark, tables_dir)).select(*feeds.FEED_COLUMNS)
+
+
+def day_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time series per route, measurement and day."""
+    return feeds.series_by_day(typed_feed(spark, tables_dir))
+
+
+def stacked_miac(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small-appliance meters stacked per site and minute."""
+    feed = _route(typed_feed(spark, tables_dir), "live/miac")
+    return feeds.stack_series(feed, _sensors_named(spark, tables_dir, ["MiAC1", "MiAC2"]))
+
+
+def feed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and total value per route."""
+    return feeds.panel_totals(typed_feed(spark, tables_dir))
+
+
+def hvac1_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of each site's first air-conditioning sub-meter on the HVAC feed."""
+    feed = _route(typed_feed(spark, tables_dir), "live/hvac")
+    rows = feeds.filter_measurements(feed, _sensors_named(spark, tables_dir, ["HVAC1"]))
+    return rows.select("measurement", "ts", "value")
+
+
+def etot_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total-energy counter readings of January 2020 from the meters feed."""
+    feed = _route(typed_feed(spark, tables_dir), "live/meters")
+    rows = feeds.filter_measurements(feed, _sensors_named(spark, tables_dir, ["Etot"]))
+    rows = feeds.filter_time_range(rows.filter(F.col("value").isNotNull()))
+    return rows.select("measurement", "ts", "value")
+
+
+def temperature_mean_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily-mean series of TH1 and TH2 of every site for January 2020."""
+    feed = _route(typed_feed(spark, tables_dir), "metrics/all")
+    names = feeds.metric_label_names(_sensors_named(spark, tables_dir, ["TH1", "TH2"]), daily.DAY)
+    rows = feeds.filter_time_range(feeds.filter_measurements(feed, names))
+    return feeds.series(feeds.complete_points(rows), ["measurement"])
+
+
+def miac_stacked_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stacked small-appliance series for January 2020."""
+    rows = feeds.filter_time_range(stacked_miac(spark, tables_dir))
+    return feeds.series(rows, ["measurement"], value="stacked")
+
+
+def temperature_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw temperature series of January 2020, one per measurement on the feed."""
+    feed = _route(typed_feed(spark, tables_dir), "live/temperature")
+    return feeds.series(feeds.complete_points(feeds.filter_time_range(feed)), ["measurement"])
+
+
+def late_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message of the late feed, unfiltered."""
+    feed = _route(typed_feed(spark, tables_dir), "late/all")
+    return feed.select("measurement", "ts", "value", "received")

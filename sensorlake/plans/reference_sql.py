@@ -186,3 +186,226 @@ closers AS (
 SELECT d.family, d.day_end, d.readings, cl.close_seq IS NOT NULL AS closed, cl.close_seq,
   (SELECT timezone('UTC', r.arrival) FROM ranked r WHERE r.seq = cl.close_seq) AS close_arrival
 FROM days d LEFT JOIN closers cl ON cl.family = d.family AND cl.day_end = d.day_end"""
+
+# Stored tables ------------------------------------------------------------------
+
+_RAW_ROWS = """
+raw_rows AS (
+  SELECT strftime(ts, '%Y-%m-%d %H:%M') || '-' || sensor AS row_key, sensor, ts, value, is_late,
+         topic, partition_id, record_offset, arrival
+  FROM classified
+),
+late_rows AS (
+  SELECT strftime(ts, '%Y-%m-%d %H:%M') || '-' || sensor AS row_key, sensor, ts, value,
+         topic, partition_id, record_offset, arrival
+  FROM classified WHERE is_late AND kind = 'interval' AND family IN ('energy', 'water')
+)"""
+
+_CLOSED_REPORT = """
+progress AS (SELECT family, max(ts) AS max_ts FROM catalogued GROUP BY family),
+closed_report AS (
+  SELECT r.* FROM report r JOIN meter_catalog c ON c.sensor = r.sensor JOIN progress p ON p.family = c.family
+  WHERE p.max_ts >= r.day_end + INTERVAL 2 DAY + INTERVAL 1 MINUTE
+),
+aggregated_rows AS (
+  SELECT strftime(day_end, '%Y-%m-%d %H:%M') || '-' || label AS row_key, label, day_end, value FROM closed_report
+)"""
+
+_STORED = f"""WITH {METRICS_CTE}, {_RAW_ROWS}, {_CLOSED_REPORT},
+latest_raw AS (
+  SELECT row_key, sensor, ts, value, arrival, versions FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY arrival DESC, partition_id DESC, record_offset DESC) AS rn,
+           count(*) OVER (PARTITION BY row_key) AS versions
+    FROM raw_rows) WHERE rn = 1
+),
+latest_late AS (
+  SELECT row_key, sensor, ts, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY arrival DESC, partition_id DESC, record_offset DESC) AS rn
+    FROM late_rows) WHERE rn = 1
+),
+stored AS (
+  SELECT 'raw' AS store, row_key, sensor AS measurement, ts, value FROM latest_raw
+  UNION ALL SELECT 'aggregated', row_key, label, day_end, value FROM aggregated_rows
+  UNION ALL SELECT 'late', row_key, sensor, ts, value FROM latest_late
+),
+routes AS (SELECT route, store, local_names, coalesce(cursor, '0000000000') AS cursor FROM feed_routes),
+named AS (SELECT s.*, c.local_name FROM stored s LEFT JOIN meter_catalog c ON c.sensor = s.measurement),
+routed AS (
+  SELECT r.route, r.local_names, r.cursor, n.*,
+         (r.local_names IS NULL OR coalesce(list_contains(r.local_names, n.local_name), false)) AS kept
+  FROM named n JOIN routes r ON r.store = n.store
+)"""
+
+RAW_LOG_SQL = f"""WITH {PARSED_CTE}, {_RAW_ROWS}
+SELECT row_key, sensor, ts, value, is_late, topic, partition_id, record_offset, timezone('UTC', arrival) AS arrival
+FROM raw_rows"""
+
+LATE_LOG_SQL = f"""WITH {PARSED_CTE}, {_RAW_ROWS}
+SELECT row_key, sensor, ts, value, topic, partition_id, record_offset, timezone('UTC', arrival) AS arrival
+FROM late_rows"""
+
+AGGREGATED_LOG_SQL = f"""WITH {METRICS_CTE}, {_CLOSED_REPORT}
+SELECT row_key, label, day_end, value FROM aggregated_rows"""
+
+STORED_LOG_SQL = f"""WITH {METRICS_CTE}, {_RAW_ROWS}, {_CLOSED_REPORT}
+SELECT 'raw' AS store, row_key, sensor, ts, value,
+  row_number() OVER (PARTITION BY row_key ORDER BY arrival, partition_id, record_offset, topic) AS version
+FROM raw_rows
+UNION ALL
+SELECT 'aggregated', row_key, label, day_end, value, 1 FROM aggregated_rows
+UNION ALL
+SELECT 'late', row_key, sensor, ts, value,
+  row_number() OVER (PARTITION BY row_key ORDER BY arrival, partition_id, record_offset, topic)
+FROM late_rows"""
+
+STORAGE_TEXTS_SQL = f"""WITH {PARSED_CTE}
+SELECT topic, partition_id, record_offset,
+  trim(f[2], {_WS}) || '-' || trim(f[1], {_WS}) AS row_key,
+  trim(f[1], {_WS}) AS sensor_text, trim(f[2], {_WS}) AS datetime_text, trim(f[3], {_WS}) AS value_text
+FROM fields WHERE topic <> 'new_topic' AND line IS NOT NULL AND len(f) >= 3"""
+
+LATEST_RAW_SQL = f"""WITH {METRICS_CTE}, {_RAW_ROWS}
+SELECT row_key, sensor, ts, value, timezone('UTC', arrival) AS arrival, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY arrival DESC, partition_id DESC, record_offset DESC) AS rn,
+         count(*) OVER (PARTITION BY row_key) AS versions
+  FROM raw_rows) WHERE rn = 1"""
+
+RAW_SNAPSHOT_SQL = f"""WITH {PARSED_CTE}, {_RAW_ROWS}
+SELECT row_key, version_rank, sensor, ts, value, timezone('UTC', arrival) AS arrival FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY row_key ORDER BY arrival DESC, partition_id DESC,
+                                     record_offset DESC, topic DESC) AS INTEGER) AS version_rank
+  FROM raw_rows) WHERE version_rank <= 4"""
+
+TABLE_COUNTS_SQL = f"""WITH {METRICS_CTE}, {_RAW_ROWS}, {_CLOSED_REPORT}
+SELECT 'raw' AS store, (SELECT count(*) FROM raw_rows) AS records
+UNION ALL SELECT 'aggregated', (SELECT count(*) FROM aggregated_rows)
+UNION ALL SELECT 'late', (SELECT count(*) FROM late_rows)"""
+
+FEED_SCANS_SQL = f"""{_STORED}
+SELECT route, row_key, measurement, ts, value FROM routed WHERE row_key >= cursor"""
+
+FEED_ROWS_SQL = f"""{_STORED}
+SELECT route, row_key, measurement, ts, value FROM routed WHERE kept"""
+
+ADVANCED_CURSORS_SQL = f"""{_STORED},
+scans AS (
+  SELECT route, count(*) AS scanned, count(*) FILTER (WHERE kept) AS delivered, max(row_key) AS last_key
+  FROM routed WHERE row_key >= cursor GROUP BY route
+)
+SELECT r.route, r.cursor AS old_cursor, coalesce(s.last_key || '0', r.cursor) AS new_cursor,
+  coalesce(s.scanned, 0) AS scanned, coalesce(s.delivered, 0) AS delivered
+FROM routes r LEFT JOIN scans s ON s.route = r.route"""
+
+# Cell export ------------------------------------------------------------------------
+
+IMPORTED_CELLS_SQL = f"""
+WITH newest AS (
+  SELECT store, row_key, qualifier, cell FROM (
+    SELECT *, row_number() OVER (PARTITION BY store, row_key, qualifier ORDER BY version_ms DESC) AS rn
+    FROM store_cells WHERE qualifier IN ('cf:sensor', 'cf:value', 'cf:datetime')) WHERE rn = 1
+),
+keys AS (SELECT store, row_key, count(DISTINCT version_ms) AS versions FROM store_cells GROUP BY store, row_key),
+folded AS (
+  SELECT k.store, k.row_key, k.versions,
+    trim((SELECT cell FROM newest n WHERE n.store = k.store AND n.row_key = k.row_key AND n.qualifier = 'cf:sensor'), {_WS}) AS s,
+    trim((SELECT cell FROM newest n WHERE n.store = k.store AND n.row_key = k.row_key AND n.qualifier = 'cf:value'), {_WS}) AS v,
+    trim((SELECT cell FROM newest n WHERE n.store = k.store AND n.row_key = k.row_key AND n.qualifier = 'cf:datetime'), {_WS}) AS d
+  FROM keys k
+)
+SELECT store, row_key, s AS measurement,
+  CASE WHEN regexp_full_match(v, {_NUMBER}) THEN TRY_CAST(v AS DOUBLE) END AS value,
+  CASE WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}')
+       THEN try_strptime(d, '%Y-%m-%d %H:%M') END AS ts,
+  versions
+FROM folded"""
+
+LATEST_DATETIMES_SQL = f"""
+WITH stores(store) AS (VALUES ('rawData'), ('aggregatedData'), ('lateData')),
+latest AS (
+  SELECT store, max(trim(cell, {_WS})) AS latest FROM store_cells WHERE qualifier = 'cf:datetime' GROUP BY store
+)
+SELECT s.store, coalesce(l.latest, '1000-01-01 00:00') AS latest FROM stores s LEFT JOIN latest l ON l.store = s.store"""
+
+# Received feed messages -----------------------------------------------------------------
+
+TYPED_FEED_CTE = f"""
+valid AS (
+  SELECT route, received, CASE WHEN coalesce(json_valid(payload), false) THEN payload END AS doc
+  FROM feed_messages
+),
+docs AS (
+  SELECT route, received, doc AS payload, coalesce(json_type(doc) = 'OBJECT', false) AS parsed FROM valid
+),
+typed AS (
+  SELECT route, timezone('UTC', received) AS received,
+    CASE WHEN parsed AND json_type(payload, '$.measurement') = 'VARCHAR'
+         THEN trim(json_extract_string(payload, '$.measurement'), {_WS}) END AS measurement,
+    CASE WHEN parsed AND json_type(payload, '$.value') = 'VARCHAR'
+           AND regexp_full_match(trim(json_extract_string(payload, '$.value'), {_WS}), {_NUMBER})
+         THEN TRY_CAST(trim(json_extract_string(payload, '$.value'), {_WS}) AS DOUBLE)
+         WHEN parsed AND json_type(payload, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract(payload, '$.value') AS DOUBLE) END AS value,
+    CASE WHEN parsed AND json_type(payload, '$.timestamp') = 'VARCHAR'
+           AND regexp_full_match(trim(json_extract_string(payload, '$.timestamp'), {_WS}), {_TIME})
+         THEN try_strptime(left(trim(json_extract_string(payload, '$.timestamp'), {_WS}), 16), '%Y-%m-%d %H:%M') END AS ts,
+    parsed
+  FROM docs
+),
+january AS (
+  SELECT * FROM typed WHERE ts BETWEEN TIMESTAMP '2020-01-01 00:00:00' AND TIMESTAMP '2020-01-31 23:59:00'
+),
+stack AS (
+  SELECT c.site_id, t.measurement, t.ts, t.value,
+    sum(t.value) OVER (PARTITION BY c.site_id, t.ts ORDER BY t.measurement
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stacked
+  FROM typed t JOIN meter_catalog c ON c.sensor = t.measurement
+  WHERE t.route = 'live/miac' AND c.local_name IN ('MiAC1', 'MiAC2') AND t.ts IS NOT NULL AND t.value IS NOT NULL
+)"""
+
+TYPED_FEED_SQL = f"WITH {TYPED_FEED_CTE} SELECT route, received, measurement, value, ts, parsed FROM typed"
+
+SITE_FEED_SQL = f"""WITH {TYPED_FEED_CTE}
+SELECT route, received, measurement, value, ts FROM typed
+WHERE measurement IN (SELECT c.sensor FROM meter_catalog c JOIN sites s ON s.site_id = c.site_id
+                      WHERE s.site_code = 'B000000')"""
+
+PERIOD_FEED_SQL = f"WITH {TYPED_FEED_CTE} SELECT route, received, measurement, value, ts FROM january"
+
+DAY_SERIES_SQL = f"""WITH {TYPED_FEED_CTE}
+SELECT route, measurement, CAST(ts AS DATE) AS day, count(*) AS n,
+  list({{'ts': ts, 'value': value}} ORDER BY ts, value) AS points
+FROM typed WHERE measurement IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL
+GROUP BY route, measurement, CAST(ts AS DATE)"""
+
+STACKED_MIAC_SQL = f"WITH {TYPED_FEED_CTE} SELECT site_id, measurement, ts, value, stacked FROM stack"
+
+FEED_TOTALS_SQL = f"WITH {TYPED_FEED_CTE} SELECT route, count(*) AS rows, sum(value) AS total FROM typed GROUP BY route"
+
+HVAC1_TABLE_SQL = f"""WITH {TYPED_FEED_CTE}
+SELECT measurement, ts, value FROM typed
+WHERE route = 'live/hvac' AND measurement IN (SELECT sensor FROM meter_catalog WHERE local_name = 'HVAC1')"""
+
+ETOT_CHART_SQL = f"""WITH {TYPED_FEED_CTE}
+SELECT measurement, ts, value FROM january
+WHERE route = 'live/meters' AND value IS NOT NULL
+  AND measurement IN (SELECT sensor FROM meter_catalog WHERE local_name = 'Etot')"""
+
+TEMPERATURE_MEAN_SERIES_SQL = f"""WITH {TYPED_FEED_CTE}
+SELECT measurement, count(*) AS n, list({{'ts': ts, 'value': value}} ORDER BY ts, value) AS points
+FROM january
+WHERE route = 'metrics/all' AND value IS NOT NULL
+  AND measurement IN (SELECT 'AggDay[' || sensor || ']' FROM meter_catalog WHERE local_name IN ('TH1', 'TH2'))
+GROUP BY measurement"""
+
+MIAC_STACKED_SERIES_SQL = f"""WITH {TYPED_FEED_CTE}
+SELECT measurement, count(*) AS n, list({{'ts': ts, 'stacked': stacked}} ORDER BY ts, stacked) AS points
+FROM stack WHERE ts BETWEEN TIMESTAMP '2020-01-01 00:00:00' AND TIMESTAMP '2020-01-31 23:59:00'
+GROUP BY measurement"""
+
+TEMPERATURE_SERIES_SQL = f"""WITH {TYPED_FEED_CTE}
+SELECT measurement, count(*) AS n, list({{'ts': ts, 'value': value}} ORDER BY ts, value) AS points
+FROM january WHERE route = 'live/temperature' AND measurement IS NOT NULL AND value IS NOT NULL
+GROUP BY measurement"""
+
+LATE_EVENTS_TABLE_SQL = f"""WITH {TYPED_FEED_CTE}
+SELECT measurement, ts, value, received FROM typed WHERE route = 'late/all'"""
