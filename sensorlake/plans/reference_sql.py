@@ -114,6 +114,12 @@ SELECT r.metric, r.sensor, r.label, r.day_end, r.value
 FROM report r JOIN meter_catalog c ON c.sensor = r.sensor JOIN progress p ON p.family = c.family
 WHERE p.max_ts >= r.day_end + INTERVAL 2 DAY + INTERVAL 1 MINUTE"""
 
+CLOSED_DAILY_WINDOWS_SQL = f"SELECT * FROM ({DAILY_REPORT_CLOSED_SQL}) WHERE metric IN ('AggDay', 'AggDayMov')"
+
+CLOSED_COUNTER_DIFFS_SQL = f"SELECT * FROM ({DAILY_REPORT_CLOSED_SQL}) WHERE metric = 'AggDayDiff'"
+
+CLOSED_RESIDUALS_SQL = f"SELECT * FROM ({DAILY_REPORT_CLOSED_SQL}) WHERE metric = 'AggDayRest'"
+
 TEMPERATURE_MEANS_SQL = f"WITH {METRICS_CTE} {_METRIC_SELECT} r WHERE metric = 'AggDay' AND sensor IN (SELECT sensor FROM meter_catalog WHERE kind = 'gauge')"
 
 ENERGY_SUMS_SQL = f"WITH {METRICS_CTE} {_METRIC_SELECT} r WHERE metric = 'AggDay' AND sensor IN (SELECT sensor FROM meter_catalog WHERE kind = 'interval' AND family = 'energy')"
