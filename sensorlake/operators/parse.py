@@ -45,24 +45,32 @@ def parse_lines(records: DataFrame, line: str = "line") -> DataFrame:
     minute; else ``bad_value`` when the value is not a decimal number, and
     then ``value`` is 0; else null.  ``sensor`` is the first field as sent.
     ``ts`` and ``value`` are null for the two quarantined errors.
+
+    Each field is split, stripped and converted once; the intermediate
+    columns keep Catalyst from repeating the conversions per output column.
     """
     n, f_sensor, f_time, f_value = _fields(F.col(line))
-    minute = parse_minute(f_time)
-    number = parse_number(f_value)
-    error = (
-        F.when(F.col(line).isNull() | (n < 3) | (f_sensor == ""), F.lit(MISSING_FIELD))
-        .when(minute.isNull(), F.lit(BAD_TIME))
-        .when(number.isNull(), F.lit(BAD_VALUE))
+    fielded = records.withColumns(
+        {"_n": n, "sensor": f_sensor, "_minute": parse_minute(f_time), "_number": parse_number(f_value)}
     )
-    return (
-        records.withColumn("error", error)
-        .withColumn("sensor", f_sensor)
-        .withColumn("ts", F.when(~F.coalesce(F.col("error").isin(QUARANTINED), F.lit(False)), minute))
-        .withColumn(
-            "value",
-            F.when(F.col("error").isNull(), number).when(F.col("error") == BAD_VALUE, F.lit(0.0)),
-        )
+    error = (
+        F.when(F.col(line).isNull() | (F.col("_n") < 3) | (F.col("sensor") == ""), F.lit(MISSING_FIELD))
+        .when(F.col("_minute").isNull(), F.lit(BAD_TIME))
+        .when(F.col("_number").isNull(), F.lit(BAD_VALUE))
     )
+    usable_row = error.isNull() | (error == BAD_VALUE)
+    return fielded.withColumns(
+        {
+            "error": error,
+            "ts": F.when(usable_row, F.col("_minute")),
+            "value": F.when(error.isNull(), F.col("_number")).when(error == BAD_VALUE, F.lit(0.0)),
+        }
+    ).drop("_n", "_minute", "_number")
+
+
+def reading_part(line: Column) -> Column:
+    """The first three fields of a line, which are all that parsing reads."""
+    return F.substring_index(line, "|", 3)
 
 
 def usable(parsed: DataFrame) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import day_end
 from sensorlake.operators import daily, lateness
-from sensorlake.operators.parse import parse_lines, quarantined, usable
-from sensorlake.operators.records import distinct_records, with_arrival_seq
+from sensorlake.operators.parse import parse_lines, quarantined, reading_part, usable
+from sensorlake.operators.records import RECORD_KEY, distinct_records, with_arrival_seq
 from sensorlake.operators.routing import catalog_side, with_catalog
-from sensorlake.session import materialize_small, small_side
+from sensorlake.session import materialize_small, small_side, stage_table
 
 READING_COLUMNS = [
     "topic",
@@ -64,15 +64,20 @@ class ReadingsJob:
         """Distinct records with their 1-based rank in arrival order."""
         return with_arrival_seq(self.records)
 
-    @cached_property
-    def parsed_copies(self) -> DataFrame:
-        """Every input row parsed, copies included: enough for minima and maxima."""
-        return parse_lines(self.wire).select(*READING_COLUMNS)
-
     @cached_property
     def parsed(self) -> DataFrame:
-        """One parsed row per distinct record (narrow columns, no line text)."""
-        return distinct_records(self.parsed_copies)
+        """One parsed row per distinct record (narrow columns, no line text).
+
+        Copies are removed on the record key and the part of the line that
+        parsing reads, so the shuffle carries short rows and the parsing
+        runs after it, spread over all shuffle partitions.
+
+        The result is written once as a table: filters on ``error`` placed
+        directly over the parse would be pushed below the deduplication and
+        parse every line twice; over the written table they reach the scan.
+        """
+        short = self.wire.select(*RECORD_KEY, "arrival", reading_part(F.col("line")).alias("line"))
+        return stage_table(parse_lines(distinct_records(short)).select(*READING_COLUMNS), "parsed")
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -94,9 +99,7 @@ class ReadingsJob:
     @cached_property
     def closing(self) -> DataFrame:
         """Closing table per family and day, computed once and broadcast."""
-        source = with_catalog(usable(self.parsed_copies), self.catalog).select(
-            "family", "ts", "arrival", "partition_id", "record_offset"
-        )
+        source = self.catalogued.select("family", "ts", "arrival", "partition_id", "record_offset")
         return materialize_small(lateness.closing_table(source, self.delay_days))
 
     @cached_property
@@ -126,8 +129,14 @@ class ReadingsJob:
 
     @cached_property
     def stats(self) -> DataFrame:
-        """The single per-sensor-day aggregate every daily metric derives from."""
-        return daily.daily_stats(self.accepted)
+        """The single per-sensor-day aggregate every daily metric derives from.
+
+        It holds one row per sensor and day, far fewer than the readings, and
+        is written once: the report's branches each filter and prune it
+        differently, so without the written table every branch would scan
+        and aggregate the readings again.
+        """
+        return stage_table(daily.daily_stats(self.accepted), "daily_stats")
 
     def after_start(self, metrics: DataFrame) -> DataFrame:
         return metrics.filter(F.col("day_end") > F.lit(self.start).cast("timestamp"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,3 +65,16 @@ def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     spark = df.sparkSession
     work_dir(spark)
     return small_side(df.checkpoint(eager=True), max_rows)
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the work folder and return it read back.
+
+    Later stages read the written table instead of recomputing it, with
+    column pruning and filter pushdown, and a lost executor cannot send
+    them back to the raw input.  Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

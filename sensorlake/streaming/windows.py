@@ -21,7 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.functions import label
 from sensorlake.operators import daily, lateness
 
-ONE_MINUTE = F.expr("INTERVAL 1 MINUTE")
+
+
+def _one_minute() -> Column:
+    return F.expr("INTERVAL 1 MINUTE")
 
 
 def _day_window(ts: str = "ts") -> Column:
@@ -72,7 +75,7 @@ def daily_window(accepted: DataFrame, family: str, delay_days: int = lateness.DE
     )
     metric = F.when(F.col("kind") == "event", F.lit(daily.DAY_MOTION)).otherwise(F.lit(daily.DAY))
     value = F.when(F.col("kind") == "gauge", F.col("total") / F.col("n")).otherwise(F.col("total"))
-    return agg.select(*_metric(metric, F.col("sensor"), F.col("window.end") - ONE_MINUTE, value))
+    return agg.select(*_metric(metric, F.col("sensor"), F.col("window.end") - _one_minute(), value))
 
 
 def _counter_pairs(rows: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def _counter_pairs(rows: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(meter_point)).alias("points"))
         .filter(F.size("points") > 0)
     )
-    day = F.col("window.end") - ONE_MINUTE
+    day = F.col("window.end") - _one_minute()
     day_before = day - F.expr("INTERVAL 1 DAY")
 
     def last_on(day_end: Column) -> Column:
@@ -133,7 +136,7 @@ def residual_window(accepted: DataFrame, family: str, delay_days: int = lateness
         .filter(F.col("has_diff") == 1)
     )
     return rest.select(
-        *_metric(F.lit(daily.DAY_REST), F.col("meter"), F.col("window.end") - ONE_MINUTE, F.col("value"))
+        *_metric(F.lit(daily.DAY_REST), F.col("meter"), F.col("window.end") - _one_minute(), F.col("value"))
     )
 
 

@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-import sys
 
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(__file__))
-
-from sensorlake.sources import METER_CATALOG_SCHEMA, WIRE_MESSAGES_SCHEMA  # noqa: E402
+from sensorlake.sources import METER_CATALOG_SCHEMA, WIRE_MESSAGES_SCHEMA
 
 
 @pytest.fixture(scope="session")
