@@ -415,3 +415,9 @@ GROUP BY measurement"""
 
 LATE_EVENTS_TABLE_SQL = f"""WITH {TYPED_FEED_CTE}
 SELECT measurement, ts, value, received FROM typed WHERE route = 'late/all'"""
+
+CONTINUOUS_FEEDS_SQL = f"""WITH stored_log AS ({STORED_LOG_SQL})
+SELECT r.route, s.row_key, s.version, s.sensor AS measurement, s.ts, s.value
+FROM stored_log s JOIN feed_routes r ON r.store = s.store
+LEFT JOIN meter_catalog c ON c.sensor = s.sensor
+WHERE r.local_names IS NULL OR coalesce(list_contains(r.local_names, c.local_name), false)"""

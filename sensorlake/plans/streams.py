@@ -18,7 +18,9 @@ from sensorlake.operators import daily
 from sensorlake.session import ensure_session, work_dir
 from sensorlake.sources import read_table, table_path
 from sensorlake.streaming import windows
+from sensorlake.streaming.feed import feed_stream
 from sensorlake.streaming.ingest import (
+    LOG_SCHEMA,
     METRICS_SCHEMA,
     RAW_SCHEMA,
     IngestStream,
@@ -80,3 +82,20 @@ def native_counter_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def native_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmetered residuals from a second daily window over sums and differences."""
     return _after_start(_run_windows(spark, tables_dir, windows.residual_window, "residual_windows"))
+
+
+def continuous_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every stored row each feed carries, delivered by following arrival."""
+    layout = run_ingest(spark, tables_dir)
+    stream = feed_stream(
+        spark,
+        layout.log,
+        LOG_SCHEMA,
+        read_table(spark, tables_dir, "feed_routes"),
+        read_table(spark, tables_dir, "meter_catalog"),
+    )
+    path = layout.table("feeds")
+    windows.run_to_end(stream, path, layout.checkpoint("feeds"))
+    return spark.read.schema(
+        "route string, row_key string, version bigint, measurement string, ts timestamp, value double"
+    ).parquet(path)

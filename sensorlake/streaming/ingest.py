@@ -22,16 +22,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions import minute_key
 from sensorlake.operators import daily, lateness
 from sensorlake.operators.parse import parse_lines, quarantined, usable
-from sensorlake.operators.records import RECORD_KEY
+from sensorlake.operators.records import ARRIVAL_ORDER, RECORD_KEY
 from sensorlake.operators.routing import with_catalog
-from sensorlake.operators.storage import LATE_TABLE_FAMILIES
+from sensorlake.operators.storage import AGGREGATED, LATE, LATE_TABLE_FAMILIES, RAW
 from sensorlake.plans.readings import READING_COLUMNS
 from sensorlake.session import small_side
 
@@ -58,6 +58,10 @@ RAW_SCHEMA = (
     "partition_id int, record_offset bigint, arrival timestamp, family string, kind string, "
     "parent string, day_end timestamp, day date, batch_id bigint"
 )
+LOG_SCHEMA = (
+    "store string, row_key string, sensor string, ts timestamp, value double, version bigint, "
+    "arrival timestamp, day date, batch_id bigint"
+)
 METRICS_SCHEMA = "metric string, sensor string, label string, day_end timestamp, value double"
 
 
@@ -86,6 +90,10 @@ class StreamLayout:
     def quarantine(self) -> str:
         return self.table("quarantine")
 
+    @property
+    def log(self) -> str:
+        return self.table("log")
+
     @property
     def progress(self) -> str:
         return self.table("progress")
@@ -197,7 +205,8 @@ class IngestStream:
                 )
             )
             closing_days = self._closing_days(progress)
-            self._emit_closed(spark, classified, closing_days, batch_id)
+            metrics = self._emit_closed(spark, closing_days, batch_id)
+            self._write_log(spark, classified, metrics, batch_id)
             _write_batch(progress.select("family", "max_ts"), self.layout.progress, batch_id, [])
         finally:
             classified.unpersist()
@@ -221,8 +230,8 @@ class IngestStream:
             "family", F.explode(F.sequence(first_open, last_closed, one_day)).alias("day_end")
         )
 
-    def _emit_closed(self, spark: SparkSession, classified: DataFrame, closing_days: DataFrame, batch_id: int) -> None:
-        """Write the metrics of the days that closed in this batch."""
+    def _emit_closed(self, spark: SparkSession, closing_days: DataFrame, batch_id: int) -> DataFrame:
+        """Write the metrics of the days that closed in this batch, and return them as written."""
         closing_days = closing_days.select("family", "day_end").persist()
         try:
             # Readings of a closing day may have come in any earlier batch; the
@@ -248,6 +257,50 @@ class IngestStream:
             _write_batch(metrics, self.layout.aggregated, batch_id, [])
         finally:
             closing_days.unpersist()
+        return spark.read.parquet(self.layout.aggregated).filter(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def _write_log(self, spark: SparkSession, classified: DataFrame, metrics: DataFrame, batch_id: int) -> None:
+        """Append this batch's rows to the versioned stored log.
+
+        A row key written again is a new version: earlier versions are
+        counted from the log partitions of the same days written by earlier
+        batches, and this batch's rows follow them in arrival order.
+        """
+        late = classified.filter(
+            F.col("is_late") & (F.col("kind") == "interval") & F.col("family").isin(LATE_TABLE_FAMILIES)
+        )
+        readings = (
+            classified.withColumn("store", F.lit(RAW))
+            .unionByName(late.withColumn("store", F.lit(LATE)))
+            .withColumn("day", F.to_date("ts"))
+        )
+        days = [r["day"] for r in readings.select("day").distinct().collect()]
+        earlier = spark.createDataFrame([], "store string, row_key string, prior long")
+        if days and _exists(spark, self.layout.log):
+            earlier = (
+                spark.read.parquet(self.layout.log)
+                .filter(F.col("store").isin(RAW, LATE) & F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+                .groupBy("store", "row_key")
+                .agg(F.max("version").alias("prior"))
+            )
+        in_batch = Window.partitionBy("store", "row_key").orderBy(*ARRIVAL_ORDER)
+        versioned = (
+            readings.join(earlier, ["store", "row_key"], "left")
+            .withColumn("version", (F.coalesce(F.col("prior"), F.lit(0)) + F.row_number().over(in_batch)).cast("long"))
+            .select("store", "row_key", "sensor", "ts", "value", "version", "arrival", "day")
+        )
+        batch_arrival = classified.agg(F.max("arrival")).first()[0]
+        closed = metrics.select(
+            F.lit(AGGREGATED).alias("store"),
+            minute_key(F.col("day_end"), F.col("label")).alias("row_key"),
+            F.col("label").alias("sensor"),
+            F.col("day_end").alias("ts"),
+            "value",
+            F.lit(1).cast("long").alias("version"),
+            F.lit(batch_arrival).cast("timestamp").alias("arrival"),
+            F.to_date("day_end").alias("day"),
+        )
+        _write_batch(versioned.unionByName(closed), self.layout.log, batch_id, ["store", "day"])
 
     # Running the stream -----------------------------------------------------------------
 
