@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import cells, daily, feeds, routing, storage
-from sensorlake.operators.parse import encode_line, parse_lines, storage_fields
+from sensorlake.operators.parse import encode_line, storage_fields
 from sensorlake.plans.readings import ReadingsJob
 from sensorlake.session import ensure_session
 from sensorlake.sources import read_table
@@ -36,7 +36,7 @@ def broker_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct record split into sensor, minute and value, with its error."""
     job = readings_job(spark, tables_dir)
-    return parse_lines(job.records_with_seq).select(*KEY, "seq", "sensor", "ts", "value", "error")
+    return job.parsed_with_seq.select(*KEY, "seq", "sensor", "ts", "value", "error")
 
 
 def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

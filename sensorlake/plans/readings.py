@@ -79,6 +79,11 @@ class ReadingsJob:
         short = self.wire.select(*RECORD_KEY, "arrival", reading_part(F.col("line")).alias("line"))
         return stage_table(parse_lines(distinct_records(short)).select(*READING_COLUMNS), "parsed")
 
+    @cached_property
+    def parsed_with_seq(self) -> DataFrame:
+        """Parsed records with their rank in arrival order, ranked on the narrow table."""
+        return with_arrival_seq(self.parsed)
+
     @cached_property
     def quarantine(self) -> DataFrame:
         """Distinct records whose line has a missing field or an unusable time."""
@@ -116,10 +121,7 @@ class ReadingsJob:
         return lateness.family_progress(self.closing)
 
     def closed_days(self) -> DataFrame:
-        seq = self.records_with_seq.select("topic", "partition_id", "record_offset", "seq")
-        readings = self.catalogued.withColumn("day_end", day_end("ts")).join(
-            seq, ["topic", "partition_id", "record_offset"]
-        )
+        readings = with_catalog(usable(self.parsed_with_seq), self.catalog).withColumn("day_end", day_end("ts"))
         return lateness.closed_days(readings, self.closing, self.delay_days)
 
     def late_summary(self) -> DataFrame:
