@@ -62,6 +62,7 @@ LOG_SCHEMA = (
     "store string, row_key string, sensor string, ts timestamp, value double, version bigint, "
     "arrival timestamp, day date, batch_id bigint"
 )
+PROGRESS_SCHEMA = "family string, max_ts timestamp, batch_id bigint"
 METRICS_SCHEMA = "metric string, sensor string, label string, day_end timestamp, value double"
 
 
@@ -142,13 +143,14 @@ class IngestStream:
     def _prior_progress(self, spark: SparkSession, batch_id: int) -> DataFrame:
         path = self.layout.progress
         if _exists(spark, path):
-            saved = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+            saved = spark.read.schema(PROGRESS_SCHEMA).parquet(path).filter(F.col("batch_id") < batch_id)
             return saved.groupBy("family").agg(F.max("max_ts").alias("prior_max_ts"))
         return spark.createDataFrame([], "family string, prior_max_ts timestamp")
 
     def _accepted_log(self, spark: SparkSession, days: list, batch_id: int) -> DataFrame:
         return (
-            spark.read.parquet(self.layout.raw)
+            spark.read.schema(RAW_SCHEMA)
+            .parquet(self.layout.raw)
             .filter(F.col("day").isin(days) & (F.col("batch_id") <= batch_id) & ~F.col("is_late"))
         )
 
@@ -156,14 +158,15 @@ class IngestStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.distinct().persist()
+        # The batch is parsed once and kept: the quarantine, the closing
+        # table and the classified readings all read the same parsed rows.
+        parsed = parse_lines(batch.distinct()).persist()
         try:
-            self._process(spark, batch, batch_id)
+            self._process(spark, parsed, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
-    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch)
+    def _process(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
         _write_batch(
             quarantined(parsed).select(*RECORD_KEY, "arrival", "msg_key", "line", "error"),
             self.layout.quarantine,
@@ -257,7 +260,10 @@ class IngestStream:
             _write_batch(metrics, self.layout.aggregated, batch_id, [])
         finally:
             closing_days.unpersist()
-        return spark.read.parquet(self.layout.aggregated).filter(F.col("batch_id") == batch_id).drop("batch_id")
+        if not _exists(spark, self.layout.aggregated):
+            return spark.createDataFrame([], METRICS_SCHEMA)
+        written = spark.read.schema(METRICS_SCHEMA + ", batch_id bigint").parquet(self.layout.aggregated)
+        return written.filter(F.col("batch_id") == batch_id).drop("batch_id")
 
     def _write_log(self, spark: SparkSession, classified: DataFrame, metrics: DataFrame, batch_id: int) -> None:
         """Append this batch's rows to the versioned stored log.
@@ -278,7 +284,8 @@ class IngestStream:
         earlier = spark.createDataFrame([], "store string, row_key string, prior long")
         if days and _exists(spark, self.layout.log):
             earlier = (
-                spark.read.parquet(self.layout.log)
+                spark.read.schema(LOG_SCHEMA)
+                .parquet(self.layout.log)
                 .filter(F.col("store").isin(RAW, LATE) & F.col("day").isin(days) & (F.col("batch_id") < batch_id))
                 .groupBy("store", "row_key")
                 .agg(F.max("version").alias("prior"))
@@ -317,6 +324,8 @@ class IngestStream:
 
 def aggregated_output(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Everything the continuous job has written to the aggregated table."""
+    if not _exists(spark, layout.aggregated):
+        return spark.createDataFrame([], METRICS_SCHEMA)
     return spark.read.schema(METRICS_SCHEMA + ", batch_id bigint").parquet(layout.aggregated).select(
         *daily.METRIC_COLUMNS
     )
