@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.functions import minute_key
+from sensorlake.functions import day_end, minute_key
 from sensorlake.operators import daily, lateness
 from sensorlake.operators.parse import parse_lines, quarantined, usable
 from sensorlake.operators.records import ARRIVAL_ORDER, RECORD_KEY
@@ -198,16 +198,15 @@ class IngestStream:
 
             progress = (
                 classified.groupBy("family")
-                .agg(F.max("ts").alias("batch_max_ts"), F.min("day_end").alias("batch_first_day"))
+                .agg(F.max("ts").alias("batch_max_ts"))
                 .join(prior, "family", "full")
                 .select(
                     "family",
                     F.greatest("batch_max_ts", "prior_max_ts").alias("max_ts"),
                     "prior_max_ts",
-                    "batch_first_day",
                 )
             )
-            closing_days = self._closing_days(progress)
+            closing_days = self._closing_days(progress, classified)
             metrics = self._emit_closed(spark, closing_days, batch_id)
             self._write_log(spark, classified, metrics, batch_id)
             _write_batch(progress.select("family", "max_ts"), self.layout.progress, batch_id, [])
@@ -215,23 +214,35 @@ class IngestStream:
             classified.unpersist()
             prior.unpersist()
 
-    def _closing_days(self, progress: DataFrame) -> DataFrame:
+    def _closing_days(self, progress: DataFrame, classified: DataFrame) -> DataFrame:
         """Days each family closes in this batch: ``family``, ``day_end``.
 
-        Day ``D`` is closed once the family has seen ``D + delay + 1 minute``,
-        so the days closing now lie after the last day closed by the earlier
-        progress and up to the last day closed by the new one.  A family seen
-        for the first time starts at its first day in this batch.
+        Day ``D`` is closed once the family has seen ``D + delay + 1 minute``.
+        A day closing now either has readings in this batch, or had them in
+        an earlier batch and was still open: such days lie right behind the
+        earlier progress (at most ``delay + 2`` of them), so candidates never
+        span more than the days that actually have readings.
         """
         shift = F.expr(f"INTERVAL {self.delay_days} DAYS 1 MINUTES")
         one_day = F.expr("INTERVAL 1 DAY")
-        first_open = F.coalesce(
-            F.date_trunc("day", F.col("prior_max_ts") - shift) + one_day, F.col("batch_first_day")
-        )
-        last_closed = F.date_trunc("day", F.col("max_ts") - shift)
-        return progress.filter(last_closed >= first_open).select(
-            "family", F.explode(F.sequence(first_open, last_closed, one_day)).alias("day_end")
+        still_open = (
+            progress.filter(F.col("prior_max_ts").isNotNull())
+            .select(
+                "family",
+                F.explode(
+                    F.sequence(
+                        F.date_trunc("day", F.col("prior_max_ts") - shift) + one_day,
+                        day_end(F.col("prior_max_ts")),
+                        one_day,
+                    )
+                ).alias("day_end"),
+            )
         )
+        candidates = classified.select("family", "day_end").unionByName(still_open).distinct()
+        return candidates.join(progress, "family").filter(
+            lateness.is_day_closed("day_end", "max_ts", self.delay_days)
+            & ~F.coalesce(lateness.is_day_closed("day_end", "prior_max_ts", self.delay_days), F.lit(False))
+        ).select("family", "day_end")
 
     def _emit_closed(self, spark: SparkSession, closing_days: DataFrame, batch_id: int) -> DataFrame:
         """Write the metrics of the days that closed in this batch, and return them as written."""
@@ -248,7 +259,9 @@ class IngestStream:
             ]
             if days:
                 accepted = self._accepted_log(spark, days, batch_id).select(*RAW_COLUMNS)
-                metrics = daily.drop_warmup(daily.all_metrics(daily.daily_stats(accepted)), self.start)
+                # One row per sensor and day: kept for the metric branches to share.
+                stats = daily.daily_stats(accepted).persist()
+                metrics = daily.drop_warmup(daily.all_metrics(stats), self.start)
                 sensor_family = small_side(self.catalog.select("sensor", "family"))
                 metrics = (
                     metrics.join(sensor_family, "sensor")
@@ -258,6 +271,8 @@ class IngestStream:
             else:
                 metrics = spark.createDataFrame([], METRICS_SCHEMA)
             _write_batch(metrics, self.layout.aggregated, batch_id, [])
+            if days:
+                stats.unpersist()
         finally:
             closing_days.unpersist()
         if not _exists(spark, self.layout.aggregated):
