@@ -158,9 +158,10 @@ class IngestStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Copies were removed by the stream before the batch (see ``launch``).
         # The batch is parsed once and kept: the quarantine, the closing
         # table and the classified readings all read the same parsed rows.
-        parsed = parse_lines(batch.distinct()).persist()
+        parsed = parse_lines(batch).persist()
         try:
             self._process(spark, parsed, batch_id)
         finally:
