@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import (
     format_minute,
-    minute_key,
     number_text,
     parse_minute,
     parse_number,
@@ -103,7 +102,3 @@ def storage_fields(records: DataFrame, line: str = "line") -> DataFrame:
         .withColumn("row_key", F.concat(F.col("datetime_text"), F.lit("-"), F.col("sensor_text")))
     )
 
-
-def stored_key(ts: Column, name: Column) -> Column:
-    """Row key of a typed reading or metric; see ``minute_key``."""
-    return minute_key(ts, name)

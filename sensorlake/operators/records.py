@@ -15,11 +15,6 @@ RECORD_KEY = ["topic", "partition_id", "record_offset"]
 ARRIVAL_ORDER = ["arrival", "partition_id", "record_offset", "topic"]
 
 
-def arrival_key() -> Column:
-    """A struct that compares like the arrival order of its record."""
-    return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-
-
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record.
 

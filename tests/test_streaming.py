@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import catalog, line
+from conftest import catalog
 from sensorlake.operators import daily
 from sensorlake.plans.readings import ReadingsJob
 from sensorlake.sources import WIRE_MESSAGES_SCHEMA
