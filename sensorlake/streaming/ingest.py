@@ -91,6 +91,10 @@ class StreamLayout:
     def quarantine(self) -> str:
         return self.table("quarantine")
 
+    @property
+    def counts(self) -> str:
+        return self.table("counts")
+
     @property
     def log(self) -> str:
         return self.table("log")
@@ -210,11 +214,21 @@ class IngestStream:
             closing_days = self._closing_days(progress, classified)
             metrics = self._emit_closed(spark, closing_days, batch_id)
             self._write_log(spark, classified, metrics, batch_id)
+            self._write_counts(classified, metrics, batch_id)
             _write_batch(progress.select("family", "max_ts"), self.layout.progress, batch_id, [])
         finally:
             classified.unpersist()
             prior.unpersist()
 
+    def _write_counts(self, classified: DataFrame, metrics: DataFrame, batch_id: int) -> None:
+        """Records this batch stored per table; summed over batches they are the running counts."""
+        late = F.col("is_late") & (F.col("kind") == "interval") & F.col("family").isin(LATE_TABLE_FAMILIES)
+        readings = classified.agg(
+            F.count(F.lit(1)).alias(RAW), F.count(F.when(late, F.lit(1))).alias(LATE)
+        ).select(F.expr(f"stack(2, '{RAW}', {RAW}, '{LATE}', {LATE}) AS (store, records)"))
+        closed = metrics.agg(F.count(F.lit(1)).alias("records")).select(F.lit(AGGREGATED).alias("store"), "records")
+        _write_batch(readings.unionByName(closed), self.layout.counts, batch_id, [])
+
     def _closing_days(self, progress: DataFrame, classified: DataFrame) -> DataFrame:
         """Days each family closes in this batch: ``family``, ``day_end``.
 
@@ -338,6 +352,12 @@ class IngestStream:
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def stored_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """Records stored per table so far: the sum of the per-batch counts."""
+    counts = spark.read.schema("store string, records bigint, batch_id bigint").parquet(layout.counts)
+    return counts.groupBy("store").agg(F.sum("records").alias("records"))
+
+
 def aggregated_output(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Everything the continuous job has written to the aggregated table."""
     if not _exists(spark, layout.aggregated):

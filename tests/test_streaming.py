@@ -12,7 +12,8 @@ from sensorlake.operators import daily
 from sensorlake.plans.readings import ReadingsJob
 from sensorlake.sources import WIRE_MESSAGES_SCHEMA
 from sensorlake.streaming import windows
-from sensorlake.streaming.ingest import RAW_SCHEMA, IngestStream, StreamLayout, aggregated_output
+from sensorlake.operators import storage
+from sensorlake.streaming.ingest import RAW_SCHEMA, IngestStream, StreamLayout, aggregated_output, stored_counts
 from sensorlake.streaming.sources import file_stream
 from test_lateness import MIXED, MIXED_LINES, WATER, WATER_LINES
 
@@ -74,6 +75,12 @@ def test_stream_in_batches_equals_batch_job(spark, tmp_path):
     assert raw.filter("is_late").count() == expected.classified.filter("is_late").count()
     quarantine = spark.read.parquet(layout.quarantine)
     assert quarantine.count() == expected.quarantine.count()
+    counts = {r["store"]: r["records"] for r in stored_counts(spark, layout).collect()}
+    assert counts == {
+        "raw": expected.classified.count(),
+        "late": storage.late_rows(expected.classified).count(),
+        "aggregated": expected.report_closed().count(),
+    }
 
 
 def test_restart_and_replay_change_nothing(spark, tmp_path):
