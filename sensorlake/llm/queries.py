@@ -8,15 +8,21 @@ embedding).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.contamination import contaminated_documents
+from sensorlake.llm.language_model import score_texts
 from sensorlake.llm.line_dedup import drop_repeated_lines
+from sensorlake.llm.near_duplicates import group_near_duplicates
 from sensorlake.llm.packing import pack_documents
+from sensorlake.llm.quality import score_quality
 from sensorlake.llm.sharding import shard_documents
 from sensorlake.llm.token_counts import count_tokens, word_pieces
+from sensorlake.llm.toxicity import score_toxicity
+from sensorlake.llm.vector_search import search_nearest
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
@@ -62,3 +68,43 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = F.sha2(F.concat_ws(",", "item_ids").cast("binary"), 256)
     n_items = F.size("item_ids").cast("long")
     return found.select("doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), "contaminated")
+
+
+def corpus_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each text under models of the corpus, to find odd and trivial ones.
+
+    A seventh of the documents, by a checksum of their ids, is held out from training.
+    """
+    docs = read(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = score_texts(docs, docs.filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one, by inner product."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return search_nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, and the one of each group to keep."""
+    return group_near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def scored(spark: SparkSession, tables_dir: str, score: Callable[[DataFrame, DataFrame], DataFrame], held_out: Column) -> DataFrame:
+    """Scores of all documents, learned from the labels of those not held out."""
+    scores = score(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels").filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is to insult someone; a quarter of the labels is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return scored(spark, tables_dir, score_toxicity, held_out)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is worth training on; a fifth of the labels is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return scored(spark, tables_dir, score_quality, held_out)
