@@ -90,15 +90,14 @@ class ContextTree:
         self.nodes: list[np.ndarray] = []
         zeros, ones = [], []
         for grams, counts in levels:
-            keys, halves = [], []
+            parts = []
             for bit in range(8):
-                keys.append(self._node(grams, bit))
-                halves.append((grams >> np.uint64(7 - bit) & np.uint64(1)).astype(bool))
-            node, at = np.unique(np.concatenate(keys), return_inverse=True)
-            one, number = np.concatenate(halves), np.tile(counts, 8).astype(float)
-            self.nodes.append(node)
-            ones.append(np.bincount(at, number * one, len(node)))
-            zeros.append(np.bincount(at, number * ~one, len(node)))
+                # Nodes of later bits are greater, so the parts stay sorted together.
+                node, at = np.unique(self._node(grams, bit), return_inverse=True)
+                one = (grams >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+                parts.append((node, np.bincount(at, counts * ~one, len(node)), np.bincount(at, counts * one, len(node))))
+            for held, part in zip((self.nodes, zeros, ones), zip(*parts, strict=True), strict=True):
+                held.append(np.concatenate(part))
         parents = [None] + [np.searchsorted(self.nodes[d - 1], self.nodes[d] & self._mask(d - 1)) for d in range(1, len(levels))]
         # From the longest contexts up: the probability of all that the corpus has below a node.
         below, own_share = None, [np.zeros(0)] * len(levels)

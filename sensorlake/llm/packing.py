@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sensorlake.llm.words import Remembered
+
 # Ends of documents that wait for a sequence in a task.
 WAITING = 2048
-# Words whose ids a task remembers.
-KNOWN_WORDS = 500_000
 
 BESIDE_SPACE = re.compile(r"\s | \s")
 LONE_SPACE = re.compile(r"(?<!\s) (?!\s)")
@@ -27,7 +27,7 @@ PIECES = (
 )
 
 
-class WordIds(dict):
+class WordIds(Remembered):
     """Token ids of words with a space before them, as little-endian bytes.
 
     Byte-level BPE never joins what stands on both sides of a space that is
@@ -41,11 +41,8 @@ class WordIds(dict):
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        ids = self[word] = self.encode(" " + word)
-        return ids
+    def make(self, word: str) -> bytes:
+        return self.encode(" " + word)
 
     def of(self, text: str) -> bytes:
         words = LONE_SPACE.split(text) if BESIDE_SPACE.search(text) else text.split(" ")

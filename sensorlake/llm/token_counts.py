@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.words import Remembered
+
 # Runs of letters, digits and underscores, and runs of other visible characters.
 WORD = re.compile(r"\w+|[^\w\s]+")
 CONTINUED = "##"
-# Words whose counts a task remembers.
-KNOWN_WORDS = 500_000
 
 
-class LongestMatch(dict):
+class LongestMatch(Remembered):
     """Number of pieces of a word under greedy longest match, in linear time.
 
     The vocabulary is a trie; pieces inside a word hang below the node of the
@@ -61,7 +61,7 @@ class LongestMatch(dict):
                         self.link[node], self.popped[node] = self.next[to][char], count
             level = below
 
-    def count(self, word: str) -> int:
+    def make(self, word: str) -> int:
         """The number of pieces, or 0 if the vocabulary cannot spell the word."""
         node, count = 0, 0
         for char in word:
@@ -76,12 +76,6 @@ class LongestMatch(dict):
             count, node = count + self.popped[node], self.link[node]
         return count
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        found = self[word] = self.count(word)
-        return found
-
 
 def word_pieces(model_file: str) -> list[str]:
     """A word-piece vocabulary from a SentencePiece model.

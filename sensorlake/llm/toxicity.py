@@ -113,18 +113,19 @@ class InsultModel:
 
 
 def telling_words(toxic: set[bytes], clean: set[bytes]) -> list[bytes]:
-    """Words that stand in far more toxic than clean sentences, the surest first."""
+    """Words that stand in toxic sentences more often than chance allows, the surest first."""
     bad = Counter(w for s in toxic for w in set(words_of(s)))
     good = Counter(w for s in clean for w in set(words_of(s)))
     share = len(toxic) / max(1, len(toxic) + len(clean))
     found = {}
     for word, n in bad.items():
-        expected = share * (n + good[word])
-        if n >= 3 and len(word) >= LETTERS and n > 8 * good[word]:
-            found[word] = (n - expected) / np.sqrt(expected * (1 - share) + 1e-9)
-    # Sentences of one document share rare words by chance; insults outdo those.
-    least = max(found.values(), default=0) / 5
-    return sorted((w for w, z in found.items() if z >= least), key=lambda w: -found[w])[:400]
+        if len(word) >= LETTERS and n > 8 * good[word]:
+            rate = n / (n + good[word])
+            surprise = n * np.log(rate / share) + (good[word] * np.log((1 - rate) / (1 - share)) if good[word] else 0)
+            # So many words are tried that some stand out by chance.
+            if surprise > np.log(len(bad)) + 3:
+                found[word] = surprise
+    return sorted(found, key=lambda w: -found[w])[:400]
 
 
 def fit_insults(texts: list[bytes], labels: list[int], landmarks: int = 256, seed: int = 0) -> InsultModel:

@@ -52,6 +52,29 @@ class Separators:
 SPACED = Separators(WHITE_SPACE)
 
 
+class Remembered(dict):
+    """Remembers what ``make`` gave for each key; of many keys, those used lately.
+
+    Once ``limit`` keys are held they become the older half.  Keys that are
+    asked for again move on from there before the older half is dropped.
+    """
+
+    def __init__(self, limit: int = 500_000):
+        super().__init__()
+        self.limit, self.older = limit, {}
+
+    def make(self, key):
+        raise NotImplementedError
+
+    def __missing__(self, key):
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(key)
+        value = self[key] = self.make(key) if value is None else value
+        return value
+
+
 class Words(NamedTuple):
     """``hashes[bounds[i]:bounds[i + 1]]`` are the words of text ``i``, in order."""
 
