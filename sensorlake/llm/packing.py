@@ -19,6 +19,9 @@ from sensorlake.llm.words import Remembered
 # Ends of documents that wait for a sequence in a task.
 WAITING = 2048
 
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
+
 BESIDE_SPACE = re.compile(r"\s | \s")
 LONE_SPACE = re.compile(r"(?<!\s) (?!\s)")
 
@@ -37,12 +40,22 @@ class WordIds(Remembered):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.signs = {sign: self.encode(sign) for sign in ".,"}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def make(self, word: str) -> bytes:
-        return self.encode(" " + word)
+        """Ids of ``word`` after a space, or after a line's end if it begins with that."""
+        head, line_end, tail = word.partition("\n")
+        if line_end and head and tail and not head[-1].isspace() and not tail[0].isspace():
+            return self[head] + self["\n" + tail]
+        # A sign after letters is a token of its own, and a word of letters has no other parts.
+        if word[-1:] in self.signs and word[:-1].isalpha():
+            return self[word[:-1]] + self.signs[word[-1]]
+        if word.isascii() and word.isalpha():
+            return np.array([t.id for t in self.tokenizer.model.tokenize(SPACE + word)], "<u4").tobytes()
+        return self.encode(word if word[:1] == "\n" else " " + word)
 
     def of(self, text: str) -> bytes:
         words = LONE_SPACE.split(text) if BESIDE_SPACE.search(text) else text.split(" ")

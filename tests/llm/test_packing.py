@@ -11,7 +11,7 @@ from sensorlake.llm.packing import Piece, Waiting, pack_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Invented texts with unusual spaces, no words, and more tokens than a sequence.
-TEXTS = [None, "", " ", "a", "a  b", "\n a\n  b \n", "it's 12 o'clock  now　", " lead", "trail ", "tab\t tab", "日本語 テキスト", "word " * 3000, "x" * 5000]
+TEXTS = [None, "", " ", "a", "a  b", "\n a\n  b \n", "it's 12 o'clock  now　", " lead", "trail ", "tab\t tab", "日本語 テキスト", "One, two.\nThree,four\n\nfive.\n Six Über, ñandú. end.\n", "word " * 3000, "x" * 5000]
 
 
 def unpacked(pieces):
