@@ -11,10 +11,10 @@ WHITE_SPACE = " \t\r\n\u00a0"
 
 # A decimal number: optional sign, digits with an optional point, optional
 # exponent with an optional sign.  Anything else (hex, commas, words) is not.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A wall-clock minute, optionally followed by two-digit seconds that are ignored.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 MINUTE_FORMAT = "yyyy-MM-dd HH:mm"
 
@@ -46,6 +46,8 @@ def number_text(value: Column) -> Column:
     """Render a double so that reading it back gives exactly the same double.
 
     Spark prints the shortest digits that identify the double, in plain or
-    exponent notation, both of which ``parse_number`` accepts.
+    exponent notation, both of which ``parse_number`` accepts.  Numbers beyond
+    the range of doubles are read as infinite and written as one such number.
     """
-    return value.cast("string")
+    infinite = F.abs(value) == float("inf")
+    return F.when(infinite, F.when(value > 0, "1e999").otherwise("-1e999")).otherwise(value.cast("string"))

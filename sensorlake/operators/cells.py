@@ -16,7 +16,7 @@ SENSOR, VALUE, DATETIME = "cf:sensor", "cf:value", "cf:datetime"
 STORES = ["rawData", "aggregatedData", "lateData"]
 # Stand-in for the latest datetime of a table that has none.
 EMPTY_TABLE_DATETIME = "1000-01-01 00:00"
-MINUTE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+MINUTE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
 def _newest(qualifier: str):

@@ -190,7 +190,8 @@ def custom_daily(accepted: DataFrame, choices: Mapping[str, AggregateChoice] = D
 
     Each family's sensors (other than cumulative meters) get that family's
     aggregate per day, all in one hash aggregation of conditional
-    aggregates.  Meter differences are computed as usual, and a residual is
+    aggregates.  Families without a choice get the mean of gauges and the sum
+    of other sensors.  Meter differences are computed as usual, and a residual is
     produced only for meters that some sub-meter names as its parent, from
     the sub-meters' chosen aggregates.
     """
@@ -200,12 +201,14 @@ def custom_daily(accepted: DataFrame, choices: Mapping[str, AggregateChoice] = D
         choices[f][1](F.when(F.col("family") == f, F.col("value"))).alias(f"_v{i}")
         for i, f in enumerate(families)
     ]
-    grouped = sub.groupBy("sensor", "day_end", "family", "parent").agg(*aggs)
-    value = F.coalesce(*[F.when(F.col("family") == f, F.col(f"_v{i}")) for i, f in enumerate(families)])
-    metric = F.coalesce(*[F.when(F.col("family") == f, F.lit(choices[f][0])) for f in families])
-    per_family = grouped.filter(F.col("family").isin(families)).withColumn("_value", value).withColumn(
-        "_metric", metric
-    )
+    other = F.when(~F.coalesce(F.col("family").isin(families), F.lit(False)), F.col("value"))
+    aggs += [F.avg(other).alias("_mean"), F.sum(other).alias("_sum")]
+    grouped = sub.groupBy("sensor", "day_end", "family", "kind", "parent").agg(*aggs)
+    default = F.when(F.col("kind") == "gauge", F.col("_mean")).otherwise(F.col("_sum"))
+    value = F.coalesce(*[F.when(F.col("family") == f, F.col(f"_v{i}")) for i, f in enumerate(families)], default)
+    default_metric = F.when(F.col("kind") == "event", DAY_MOTION).otherwise(DAY)
+    metric = F.coalesce(*[F.when(F.col("family") == f, F.lit(choices[f][0])) for f in families], default_metric)
+    per_family = grouped.withColumn("_value", value).withColumn("_metric", metric)
     stats = daily_stats(accepted.filter(F.col("kind") == "cumulative"))
     diffs = counter_diffs(meter_counters(stats))
     children = (

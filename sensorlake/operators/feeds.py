@@ -35,15 +35,18 @@ def read_feed_json(messages: DataFrame) -> DataFrame:
     number or a JSON number; ``ts`` is a text field read as a minute with
     optional seconds.  Anything else is null.
     """
-    doc = F.col("_doc")
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    # The parser stops after one value, so the payload is read as the first element of a
+    # list whose second one shows that nothing else stood between them.
+    doc = F.try_variant_get("_list", "$[0]", "variant")
+    alone = F.coalesce(F.try_variant_get("_list", "$[1]", "string") == "end of payload", F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & alone, F.lit(False))
     measurement_text = F.try_variant_get(doc, "$.measurement", "string")
     value_text = F.try_variant_get(doc, "$.value", "string")
     value_type = _field_type(doc, "$.value")
     time_text = F.try_variant_get(doc, "$.timestamp", "string")
     numeric = value_type.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
     return (
-        messages.withColumn("_doc", F.try_parse_json(F.col("payload")))
+        messages.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(', "end of payload"]'))))
         .withColumn("parsed", is_object)
         .select(
             "route",

@@ -35,7 +35,8 @@ def run_ingest(spark: SparkSession, tables_dir: str) -> StreamLayout:
     ensure_session(spark)
     layout = StreamLayout(f"{work_dir(spark)}/streams/{uuid.uuid4().hex}")
     job = IngestStream(read_table(spark, tables_dir, "meter_catalog"), layout)
-    query = job.launch(file_stream(spark, table_path(tables_dir, "wire_messages") + "*"))
+    # A file stream takes patterns; this one matches the table's own path only.
+    query = job.launch(file_stream(spark, table_path(tables_dir, "wire_messages")[:-1] + "[t]"))
     query.awaitTermination()
     return layout
 

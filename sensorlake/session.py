@@ -21,6 +21,8 @@ def ensure_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", SESSION_ZONE)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # A busy sensor's rows are split even if the grouping after the join then needs a shuffle.
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return spark
 
 

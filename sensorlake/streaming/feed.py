@@ -3,8 +3,8 @@
 A key cursor misses rows written behind it (a resend dated days back has
 an old key); following the log's arrival instead delivers every version of
 every row once.  Routes and the catalog are small static tables joined to
-the stream; a retried batch of the log is deduplicated on the delivered
-key within a watermark on arrival.
+the stream; rows of a retried batch of the log are recognised by the
+delivered key, whatever their arrival time.
 """
 
 from __future__ import annotations
@@ -23,21 +23,19 @@ def feed_stream(
     log_schema: str,
     routes: DataFrame,
     catalog: DataFrame,
-    dedup_delay: str = "1 hour",
 ) -> DataFrame:
     """One row per route and stored log row the route carries."""
     log = spark.readStream.schema(log_schema).parquet(log_path)
     route_table = small_side(routes.select("route", "store", "local_names"))
     names = small_side(catalog.select(F.col("sensor"), "local_name"))
     rows = (
-        log.withWatermark("arrival", dedup_delay)
-        .join(names, "sensor", "left")
+        log.join(names, "sensor", "left")
         .join(route_table, "store")
         .filter(
             F.col("local_names").isNull()
             | F.coalesce(F.array_contains(F.col("local_names"), F.col("local_name")), F.lit(False))
         )
-        .dropDuplicatesWithinWatermark(["route", "row_key", "version"])
+        .dropDuplicates(["route", "row_key", "version"])
     )
     return rows.select("route", "row_key", "version", F.col("sensor").alias("measurement"), "ts", "value")
 

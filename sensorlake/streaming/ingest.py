@@ -134,13 +134,11 @@ class IngestStream:
         layout: StreamLayout,
         start: str = daily.DEFAULT_START,
         delay_days: int = lateness.DEFAULT_DELAY_DAYS,
-        dedup_delay: str = "1 hour",
     ):
         self.catalog = catalog
         self.layout = layout
         self.start = start
         self.delay_days = delay_days
-        self.dedup_delay = dedup_delay
 
     # State saved by earlier batches ------------------------------------------
 
@@ -343,7 +341,9 @@ class IngestStream:
 
     def launch(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Start the job over a stream of broker records (see ``sources``)."""
-        deduped = records.withWatermark("arrival", self.dedup_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+        # Copies are found however late they come: a limit on their delay would also drop
+        # the records of a partition that lags behind the others.
+        deduped = records.dropDuplicates(RECORD_KEY)
         writer = (
             deduped.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.layout.checkpoint("ingest"))

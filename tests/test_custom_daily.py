@@ -32,3 +32,8 @@ def test_other_choice_changes_only_its_family(spark):
     expected = job.accepted.filter(F.col("family") == "temperature").groupBy("sensor", "day_end").agg(F.max("value").alias("value"))
     got = {(r["sensor"], r["day_end"]): r["value"] for r in temperature.collect()}
     assert got == {(r["sensor"], r["day_end"]): r["value"] for r in expected.collect()}
+
+
+def test_families_without_a_choice_keep_their_metrics(spark):
+    job = jobs.readings_job(spark, data_dir("odd"))
+    assert _rows(daily.custom_daily(job.accepted, {"temperature": (daily.DAY, F.avg)})) == _rows(daily.custom_daily(job.accepted))
