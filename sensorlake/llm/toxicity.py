@@ -22,6 +22,8 @@ KNOWN_WORDS = 500_000
 SENTENCE = re.compile(rb"[.!?\n]+")
 # Words spelled with a space or sign after each letter.
 SPELLED = re.compile(rb"\b[a-z](?:[^a-z\n][a-z]){3,}\b")
+# Words to be read in parts, such as addresses or text without spaces.
+LONG = re.compile(rb"\S{%d,}" % (LONGEST_WORD + 1))
 
 # Letters a-z, letters beyond ASCII (by their last byte) and the two ends of a word
 # make runs; other characters are gaps between them.
@@ -35,7 +37,8 @@ _CLASS[1:3] = 30, 31
 def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the gapped runs of each word, and their weights scaled to length one.
 
-    Words are rows.  Of a word longer than any insult, the first part counts.
+    Words are rows.  Only the first ``LONGEST_WORD`` bytes of a word count;
+    ``words_of`` gives the rest of longer ones as words of their own.
     """
     width = min(LONGEST_WORD, max(map(len, words), default=0)) + 2
     letters = np.frombuffer(b"".join((BEGIN + w[: width - 2] + END).ljust(width + SPAN, b"\0") for w in words), np.uint8)
@@ -84,8 +87,11 @@ def support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: flo
 
 
 def words_of(text: bytes) -> list[bytes]:
+    """Words between white space, words spelled letter by letter, and overlapping later parts of long words."""
     text = text.lower()
-    return text.split() + [w[::2] for w in SPELLED.findall(text)]
+    half = LONGEST_WORD // 2
+    parts = [w[i : i + LONGEST_WORD] for w in LONG.findall(text) for i in range(half, len(w) - half, half)]
+    return text.split() + [w[::2][:LONGEST_WORD] for w in SPELLED.findall(text)] + parts
 
 
 class InsultModel:

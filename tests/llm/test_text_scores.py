@@ -3,7 +3,7 @@
 import pytest
 
 from sensorlake.llm.quality import score_quality
-from sensorlake.llm.toxicity import fit_insults, score_toxicity
+from sensorlake.llm.toxicity import LONGEST_WORD, fit_insults, score_toxicity, words_of
 from tests.llm.corpus import ODD, labelled
 
 ROWS = labelled(400)
@@ -34,3 +34,10 @@ def test_disguised_insults():
     model = fit_insults([r[1].encode() for r in ROWS], [r[2] for r in ROWS])
     clean, *disguised = model.score([b"ka lo mirentos", b"a block-head", b"a numb_skull!", b"a d.i.m.w.i.t", b"a n u m b s k u l l", b"a blockkhead"])
     assert clean < 0.1 and min(disguised) > 0.5
+
+
+@pytest.mark.parametrize("length", [LONGEST_WORD - 1, LONGEST_WORD, LONGEST_WORD + 1, 2 * LONGEST_WORD + 1, 1000])
+def test_all_of_a_long_word_is_read(length):
+    word = b"".join(b"%d" % i for i in range(length))[:length]
+    read = {word.find(w[:LONGEST_WORD]) + i for w in words_of(b"a " + word) if w != b"a" for i in range(len(w[:LONGEST_WORD]))}
+    assert read == set(range(length))
