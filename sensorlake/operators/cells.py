@@ -26,15 +26,14 @@ def _newest(qualifier: str):
 
 def cells_to_rows(cells: DataFrame) -> DataFrame:
     """One typed record per ``(store, row_key)`` from the newest version of each column."""
-    known = cells.filter(F.col("qualifier").isin(SENSOR, VALUE, DATETIME))
-    folded = known.groupBy("store", "row_key").agg(
+    folded = cells.groupBy("store", "row_key").agg(
         _newest(SENSOR).alias("_sensor"),
         _newest(VALUE).alias("_value"),
         _newest(DATETIME).alias("_datetime"),
+        F.count_distinct("version_ms").alias("versions"),
     )
-    versions = cells.groupBy("store", "row_key").agg(F.count_distinct("version_ms").alias("versions"))
     datetime_text = strip_ws(F.col("_datetime"))
-    return versions.join(folded, ["store", "row_key"], "left").select(
+    return folded.select(
         "store",
         "row_key",
         strip_ws(F.col("_sensor")).alias("measurement"),

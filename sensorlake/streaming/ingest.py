@@ -12,15 +12,16 @@ Each micro-batch of broker records is handled by ``IngestStream.process``:
    the aggregated table, once.
 5. The families' progress is saved under the batch id.
 
-Every write replaces only the partitions of its own batch id, so a batch
-replayed after a failure rewrites the same rows, and each step reads only
+Every table gets a batch's rows at once and only once, so a batch replayed
+after a failure writes what was still missing, and each step reads only
 state saved under earlier batch ids.  Redelivered records are removed by
-the stream itself before the batch, within a watermark on arrival time.
+the stream itself before the batch, however late they come.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -107,24 +108,36 @@ class StreamLayout:
         return self.table(f"_checkpoints/{name}")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str]) -> None:
-    """Write one batch's rows, replacing only the partitions this batch owns."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions, "batch_id")
-        .parquet(path)
-    )
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
+def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str]) -> None:
+    """Publish one batch's rows as partition ``batch_id`` of a table, all at once.
+
+    The rows are written beside the tables and moved in with one rename, so
+    streams over the table see whole batches.  A batch that was published
+    before a failure is left as it is: its replay has the same rows, and new
+    files would be read a second time.
+    """
+    spark = df.sparkSession
+    published = f"{path}/batch_id={batch_id}"
+    if _exists(spark, published):
+        return
+    staged = f"{os.path.dirname(path)}/_staged/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partitions).parquet(staged)
+    fs, table = _file_system(spark, path)
+    fs.mkdirs(table)
+    if not fs.rename(_file_system(spark, staged)[1], _file_system(spark, published)[1]):
+        raise OSError(f"could not publish {published}")
+
+
 class IngestStream:
     """Continuous daily job over a stream of broker records."""
 

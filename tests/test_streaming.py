@@ -96,17 +96,17 @@ def test_restart_and_replay_change_nothing(spark, tmp_path):
     first = _as_set(aggregated_output(spark, layout))
     assert first == _as_set(_expected(spark, rows).report_closed())
 
-    # Replaying the last batch (the last file) rewrites the same rows.
+    # Replaying the last batch (the last file) writes no new file, which streams over the table would read again.
     second = rows[half:]
     last_file = second[-(-len(second) // 2) :]
     # The stream hands the batch over without records seen in earlier batches.
     seen = {r[:3] for r in rows[: len(rows) - len(last_file)]}
     last_file = [r for r in last_file if r[:3] not in seen]
     last = spark.read.parquet(layout.raw).agg(F.max("batch_id")).first()[0]
-    raw_before = spark.read.parquet(layout.raw).count()
+    files = {table: set(spark.read.parquet(table).inputFiles()) for table in (layout.raw, layout.log, layout.aggregated)}
     job.process(spark.createDataFrame(last_file, WIRE_MESSAGES_SCHEMA), last)
     assert _as_set(aggregated_output(spark, layout)) == first
-    assert spark.read.parquet(layout.raw).count() == raw_before
+    assert all(set(spark.read.parquet(table).inputFiles()) == before for table, before in files.items())
 
 
 def test_native_windows_equal_closed_report(spark, tmp_path):
