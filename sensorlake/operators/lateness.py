@@ -15,11 +15,12 @@ joined back to the readings by broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions import day_end
 from sensorlake.operators.records import arrival_position
+from sensorlake.session import small_side
 
 DEFAULT_DELAY_DAYS = 2
 SECONDS_PER_DAY = 86_400
@@ -44,12 +45,17 @@ def closing_table(readings: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS) ->
         .groupBy("family", "day_end")
         .agg(F.min(arrival_position()).alias("first_position"), F.max("ts").alias("max_ts"))
     )
+    return per_day.withColumn("close_position", _close_position(delay_days))
+
+
+def _close_position(delay_days: int) -> Column:
+    """Earliest arrival over the days whose readings close a day."""
     later_days = (
         Window.partitionBy("family")
         .orderBy(F.unix_seconds("day_end"))
         .rangeBetween((delay_days + 1) * SECONDS_PER_DAY, Window.unboundedFollowing)
     )
-    return per_day.withColumn("close_position", F.min("first_position").over(later_days))
+    return F.min("first_position").over(later_days)
 
 
 def classify_late(readings: DataFrame, closing: DataFrame) -> DataFrame:
@@ -124,3 +130,51 @@ def late_summary(classified: DataFrame) -> DataFrame:
         F.count(F.when(late, F.lit(1))).alias("late"),
         F.coalesce(F.sum(F.when(late, F.col("value"))), F.lit(0.0)).alias("late_value_sum"),
     )
+
+
+def late_summary_by_site(classified: DataFrame, outages: DataFrame) -> DataFrame:
+    """Late readings per site and day, and those that a gateway outage held back.
+
+    A reading was held back if its minute lies in an outage of its site whose
+    backlog was still being sent when it arrived.  Outages are gathered per
+    site and calendar day, so each reading meets only the few of its own day.
+    """
+    days = F.explode(F.sequence(F.to_date("down_from"), F.to_date("down_until"))).alias("day")
+    per_day = (
+        outages.select("site_id", days, F.struct("down_from", "down_until", "drained").alias("outage"))
+        .groupBy("site_id", "day")
+        .agg(F.collect_list("outage").alias("outages"))
+    )
+    held = F.exists(
+        "outages",
+        lambda o: (o["down_from"] <= F.col("ts")) & (F.col("ts") < o["down_until"]) & (o["drained"] >= F.col("arrival")),
+    )
+    rows = classified.withColumn("day", F.to_date("ts")).join(small_side(per_day), ["site_id", "day"], "left")
+    counts = rows.withColumn("held", F.coalesce(held, F.lit(False))).groupBy("site_id", "day_end").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if("is_late").alias("late"),
+        F.count_if("held").alias("held_back"),
+        F.count_if(F.col("held") & F.col("is_late")).alias("late_held_back"),
+    )
+    share = (F.col("late") / F.col("readings")).alias("late_share")
+    return counts.select("site_id", "day_end", "readings", "late", share, "held_back", "late_held_back")
+
+
+def late_by_allowed_delay(readings: DataFrame, closing: DataFrame, longest_days: int = 14) -> DataFrame:
+    """How many readings of each family would be late if days stayed open 0 to ``longest_days`` days.
+
+    One pass over the readings counts all delays: ``closing`` (see
+    ``closing_table``) tells when each day would have closed under each.
+    """
+    delays = range(longest_days + 1)
+    closes = closing.select("family", "day_end", *[_close_position(d).alias(f"close_{d}") for d in delays])
+    counts = (
+        readings.select("family", day_end("ts").alias("day_end"), arrival_position().alias("position"))
+        .join(small_side(closes), ["family", "day_end"])
+        .groupBy("family")
+        .agg(F.count(F.lit(1)).alias("readings"), *[F.count_if(F.col("position") > F.col(f"close_{d}")).alias(f"late_{d}") for d in delays])
+    )
+    by_delay = F.array(*[F.struct(F.lit(d).alias("delay_days"), F.col(f"late_{d}").alias("late")) for d in delays])
+    return counts.select("family", "readings", F.inline(by_delay)).select(
+        "family", "delay_days", "readings", "late", (F.col("late") / F.col("readings")).alias("late_share")
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import cells, daily, feeds, routing, storage
+from sensorlake.operators import cells, daily, feeds, lateness, routing, silences, sites, storage
 from sensorlake.operators.parse import encode_line, storage_fields
 from sensorlake.plans.readings import ReadingsJob
 from sensorlake.session import ensure_session
@@ -48,8 +48,8 @@ def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading's wall-clock minute and the UTC instant in its site's zone."""
     job = readings_job(spark, tables_dir)
-    sites = read_table(spark, tables_dir, "sites")
-    return routing.with_event_time(job.readings, job.catalog, sites).select(*KEY, "sensor", "ts", "event_utc")
+    site_table = read_table(spark, tables_dir, "sites")
+    return routing.with_event_time(job.readings, job.catalog, site_table).select(*KEY, "sensor", "ts", "event_utc")
 
 
 def family_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,6 +95,24 @@ def lateness_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings_job(spark, tables_dir).late_summary()
 
 
+def lateness_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late readings per site and day, and those held back by a gateway outage."""
+    job = readings_job(spark, tables_dir)
+    return lateness.late_summary_by_site(job.classified, read_table(spark, tables_dir, "gateway_outages"))
+
+
+def lateness_by_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late readings per family for each number of days that reports could wait."""
+    job = readings_job(spark, tables_dir)
+    return lateness.late_by_allowed_delay(job.catalogued, job.closing)
+
+
+def silent_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a sensor sent nothing for longer than its reporting interval."""
+    job = readings_job(spark, tables_dir)
+    return silences.sensor_silences(job.readings, job.catalog, job.family_progress)
+
+
 # Daily metrics ----------------------------------------------------------------
 
 
@@ -159,6 +177,17 @@ def daily_report_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings_job(spark, tables_dir).report_closed()
 
 
+def restated_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed days' metrics as published and with late readings counted in."""
+    return readings_job(spark, tables_dir).restatement()
+
+
+def site_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature, consumption and motion of each site and day."""
+    job = readings_job(spark, tables_dir)
+    return sites.site_daily_profile(job.report(), job.catalog, read_table(spark, tables_dir, "sites"))
+
+
 def encoded_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report rows rendered as keyless lines of the aggregated topic."""
     report = daily_report(spark, tables_dir)

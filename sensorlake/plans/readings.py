@@ -167,3 +167,14 @@ class ReadingsJob:
 
     def report_closed(self) -> DataFrame:
         return self.closed_only(self.report())
+
+    def restatement(self) -> DataFrame:
+        """Metrics of closed days as published, and with their late readings counted in.
+
+        ``published`` is null where only late readings give the metric.
+        """
+        stats = stage_table(daily.daily_stats(self.classified), "restated_stats")
+        restated = self.closed_only(daily.drop_warmup(daily.all_metrics(stats), self.start))
+        key = ["metric", "sensor", "day_end"]
+        published = self.report_closed().select(*key, F.col("value").alias("published"))
+        return restated.join(published, key, "left").select(*key, "published", F.col("value").alias("restated"))

@@ -421,3 +421,63 @@ SELECT r.route, s.row_key, s.version, s.sensor AS measurement, s.ts, s.value
 FROM stored_log s JOIN feed_routes r ON r.store = s.store
 LEFT JOIN meter_catalog c ON c.sensor = s.sensor
 WHERE r.local_names IS NULL OR coalesce(list_contains(r.local_names, c.local_name), false)"""
+
+LATENESS_BY_SITE_SQL = f"""WITH {PARSED_CTE},
+held AS (
+  SELECT *, EXISTS (SELECT 1 FROM gateway_outages o WHERE o.site_id = r.site_id AND o.down_from <= r.ts
+                    AND r.ts < o.down_until AND o.drained >= r.arrival) AS held
+  FROM classified r
+)
+SELECT site_id, day_end, count(*) AS readings, count(*) FILTER (is_late) AS late,
+  count(*) FILTER (is_late) / count(*) AS late_share, count(*) FILTER (held) AS held_back,
+  count(*) FILTER (held AND is_late) AS late_held_back
+FROM held GROUP BY site_id, day_end"""
+
+LATENESS_BY_DELAY_SQL = f"""WITH {PARSED_CTE},
+progress AS (
+  SELECT family, day_end, max(ts) OVER (PARTITION BY family ORDER BY arrival, partition_id, record_offset, topic
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM catalogued
+),
+flags AS (
+  SELECT family, delay_days, coalesce(seen >= day_end + to_days(delay_days) + INTERVAL 1 MINUTE, false) AS is_late
+  FROM progress, (SELECT unnest(range(15))::INTEGER AS delay_days)
+)
+SELECT family, delay_days, count(*) AS readings, count(*) FILTER (is_late) AS late,
+  count(*) FILTER (is_late) / count(*) AS late_share
+FROM flags GROUP BY family, delay_days"""
+
+SILENT_PERIODS_SQL = f"""WITH {PARSED_CTE},
+progress AS (SELECT family, max(ts) AS max_ts FROM catalogued GROUP BY family),
+minutes AS (SELECT DISTINCT sensor, ts FROM catalogued),
+pairs AS (SELECT sensor, ts AS last_ts, lead(ts) OVER (PARTITION BY sensor ORDER BY ts) AS next_ts FROM minutes)
+SELECT c.sensor, last_ts, next_ts, date_diff('minute', last_ts, coalesce(next_ts, max_ts)) AS minutes
+FROM meter_catalog c LEFT JOIN pairs p ON p.sensor = c.sensor LEFT JOIN progress f ON f.family = c.family
+WHERE cadence_min > 0
+  AND (last_ts IS NULL OR date_diff('minute', last_ts, coalesce(next_ts, max_ts)) > cadence_min)"""
+
+# The daily report with late readings counted in.
+_RESTATED_CTE = METRICS_CTE.replace("WHERE NOT is_late", "")
+
+RESTATED_DAYS_SQL = f"""WITH restated AS (WITH {_RESTATED_CTE} {_METRIC_SELECT}),
+{PARSED_CTE},
+progress AS (SELECT family, max(ts) AS max_ts FROM catalogued GROUP BY family)
+SELECT r.metric, r.sensor, r.day_end, p.value AS published, r.value AS restated
+FROM restated r JOIN meter_catalog c ON c.sensor = r.sensor JOIN progress f ON f.family = c.family
+LEFT JOIN ({DAILY_REPORT_SQL}) p ON p.metric = r.metric AND p.sensor = r.sensor AND p.day_end = r.day_end
+WHERE f.max_ts >= r.day_end + INTERVAL 2 DAY + INTERVAL 1 MINUTE"""
+
+SITE_PROFILES_SQL = f"""WITH {METRICS_CTE},
+profile AS (
+  SELECT c.site_id, r.day_end,
+    avg(value) FILTER (metric = 'AggDay' AND family = 'temperature' AND kind = 'gauge') AS mean_temperature,
+    sum(value) FILTER (metric = 'AggDayDiff' AND family = 'energy') AS energy,
+    sum(value) FILTER (metric = 'AggDayRest' AND family = 'energy') AS energy_unmetered,
+    sum(value) FILTER (metric = 'AggDayDiff' AND family = 'water') AS water,
+    sum(value) FILTER (metric = 'AggDayRest' AND family = 'water') AS water_unmetered,
+    sum(value) FILTER (metric = 'AggDayMov') AS motion
+  FROM report r JOIN meter_catalog c ON c.sensor = r.sensor GROUP BY c.site_id, r.day_end
+)
+SELECT p.site_id, day_end, site_name, mean_temperature, energy, energy_unmetered, water, water_unmetered, motion,
+  CASE WHEN floor_area_m2 > 0 THEN energy / floor_area_m2 END AS energy_per_m2
+FROM profile p LEFT JOIN sites s ON s.site_id = p.site_id"""

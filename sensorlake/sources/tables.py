@@ -55,6 +55,8 @@ SITES_SCHEMA = StructType(
     ]
 )
 
+GATEWAY_OUTAGES_SCHEMA = "outage_id long, site_id long, down_from timestamp, down_until timestamp, drained timestamp"
+
 STORE_CELLS_SCHEMA = StructType(
     [
         StructField("store", StringType()),
@@ -87,6 +89,7 @@ SCHEMAS = {
     "wire_messages": WIRE_MESSAGES_SCHEMA,
     "meter_catalog": METER_CATALOG_SCHEMA,
     "sites": SITES_SCHEMA,
+    "gateway_outages": GATEWAY_OUTAGES_SCHEMA,
     "store_cells": STORE_CELLS_SCHEMA,
     "feed_messages": FEED_MESSAGES_SCHEMA,
     "feed_routes": FEED_ROUTES_SCHEMA,

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["wire_messages", "meter_catalog", "sites", "store_cells", "feed_messages", "feed_routes"]
+TABLES = ["wire_messages", "meter_catalog", "sites", "gateway_outages", "store_cells", "feed_messages", "feed_routes"]
 
 
 def data_dir(scale: str) -> str:

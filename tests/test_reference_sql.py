@@ -54,6 +54,11 @@ PAIRS = [
     (jobs.feed_scans, sql.FEED_SCANS_SQL),
     (jobs.feed_rows, sql.FEED_ROWS_SQL),
     (jobs.advanced_cursors, sql.ADVANCED_CURSORS_SQL),
+    (jobs.lateness_by_site, sql.LATENESS_BY_SITE_SQL),
+    (jobs.lateness_by_delay, sql.LATENESS_BY_DELAY_SQL),
+    (jobs.silent_periods, sql.SILENT_PERIODS_SQL),
+    (jobs.restated_days, sql.RESTATED_DAYS_SQL),
+    (jobs.site_profiles, sql.SITE_PROFILES_SQL),
 ]
 
 
@@ -61,4 +66,6 @@ PAIRS = [
 @pytest.mark.parametrize("job,reference", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 def test_job_matches_reference_sql(spark, scale, job, reference):
     tables = data_dir(scale)
-    assert_same_rows(job(spark, tables), reference, tables) >= 0
+    rows = assert_same_rows(job(spark, tables), reference, tables)
+    # Two of the appliance panels and the counter chart have no rows in the smallest clean tables.
+    assert rows > 0 or scale == "sf0.001" and job in (jobs.stacked_miac, jobs.miac_stacked_series, jobs.etot_chart)
