@@ -198,16 +198,14 @@ def feed_cursors(stored: DataFrame, routes: DataFrame, catalog: DataFrame) -> Da
     )
 
 
+def feed_message() -> Column:
+    """The JSON text a feed row is sent as: measurement, value and minute text."""
+    return F.to_json(F.struct("measurement", "value", format_minute(F.col("ts")).alias("timestamp"))).alias("message")
+
+
 def feed_messages_json(feed_rows: DataFrame) -> DataFrame:
-    """One JSON message per feed row: measurement, value and minute text."""
-    message = F.to_json(
-        F.struct(
-            F.col("measurement").alias("measurement"),
-            F.col("value").alias("value"),
-            format_minute(F.col("ts")).alias("timestamp"),
-        )
-    )
-    return feed_rows.select("route", "row_key", message.alias("message"))
+    """One JSON message per feed row."""
+    return feed_rows.select("route", "row_key", feed_message())
 
 
 def write_feed_json(messages: DataFrame, path: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import daily
+from sensorlake.operators.feeds import feed_message
 from sensorlake.session import ensure_session, work_dir
 from sensorlake.sources import read_table, table_path
 from sensorlake.streaming import windows
@@ -85,18 +86,26 @@ def native_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _after_start(_run_windows(spark, tables_dir, windows.residual_window, "residual_windows"))
 
 
+def _feed_rows(spark: SparkSession, tables_dir: str, layout: StreamLayout) -> DataFrame:
+    routes, catalog = read_table(spark, tables_dir, "feed_routes"), read_table(spark, tables_dir, "meter_catalog")
+    return feed_stream(spark, layout.log, LOG_SCHEMA, routes, catalog)
+
+
 def continuous_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every stored row each feed carries, delivered by following arrival."""
     layout = run_ingest(spark, tables_dir)
-    stream = feed_stream(
-        spark,
-        layout.log,
-        LOG_SCHEMA,
-        read_table(spark, tables_dir, "feed_routes"),
-        read_table(spark, tables_dir, "meter_catalog"),
-    )
     path = layout.table("feeds")
-    windows.run_to_end(stream, path, layout.checkpoint("feeds"))
+    windows.run_to_end(_feed_rows(spark, tables_dir, layout), path, layout.checkpoint("feeds"))
     return spark.read.schema(
         "route string, row_key string, version bigint, measurement string, ts timestamp, value double"
     ).parquet(path)
+
+
+def continuous_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same deliveries as the JSON messages that dashboard clients receive, in one folder per route."""
+    layout = run_ingest(spark, tables_dir)
+    path = layout.table("feed_messages")
+    messages = _feed_rows(spark, tables_dir, layout).select("route", "row_key", "version", feed_message())
+    windows.run_to_end(messages, path, layout.checkpoint("feed_messages"), "route")
+    sent = spark.read.schema("row_key string, version bigint, message string, route string").parquet(path)
+    return sent.select("route", "row_key", "version", "message")

@@ -140,13 +140,14 @@ def residual_window(accepted: DataFrame, family: str, delay_days: int = lateness
     )
 
 
-def run_to_end(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Append a windowed stream to Parquet at ``path`` until its input is exhausted."""
+def run_to_end(stream: DataFrame, path: str, checkpoint: str, *partitions: str) -> StreamingQuery:
+    """Append a stream to Parquet at ``path`` until its input is exhausted."""
     query = (
         stream.writeStream.outputMode("append")
         .format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
+        .partitionBy(*partitions)
         .trigger(availableNow=True)
         .start()
     )
