@@ -2,64 +2,74 @@
 
 from __future__ import annotations
 
-import re
+import json
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorlake.llm.words import Remembered
-
 # Ends of documents that wait for a sequence in a task.
 WAITING = 2048
 
-# How byte-level vocabularies write a space.
-SPACE = "\u0120"
-
-BESIDE_SPACE = re.compile(r"\s | \s")
-LONE_SPACE = re.compile(r"(?<!\s) (?!\s)")
+# How byte-level BPE splits texts before it joins bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
 
 
-class WordIds(Remembered):
-    """Token ids of words with a space before them, as little-endian bytes.
+def bytes_of_signs() -> dict[str, int]:
+    """The sign that stands for each byte in a byte-level vocabulary file.
+
+    Visible Latin-1 characters stand for themselves, and the signs from
+    U+0100 on for the other bytes in order.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+
+
+class ByteTokenizer:
+    """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
-    Byte-level BPE never joins what stands on both sides of a space that is
-    alone between two words, so texts can be put together from words.
+    The file is one of the tokenizers library, with byte-level BPE whose ids
+    follow the order of the merges.  Names of special tokens are plain text.
     """
 
     def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.signs = {sign: self.encode(sign) for sign in ".,"}
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        byte = bytes_of_signs()
+        ranks = {bytes(byte[sign] for sign in token): token_id for token, token_id in vocabulary.items()}
+        self.fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def patient(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        try:
+            ids = self.fast.encode_to_numpy(text)
+        except ValueError:  # a million spaces in a row exhaust its pattern search
+            ids = np.array(self.patient.encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4").tobytes()
 
-    def make(self, word: str) -> bytes:
-        """Ids of ``word`` after a space, or after a line's end if it begins with that."""
-        head, line_end, tail = word.partition("\n")
-        if line_end and head and tail and not head[-1].isspace() and not tail[0].isspace():
-            return self[head] + self["\n" + tail]
-        # A sign after letters is a token of its own, and a word of letters has no other parts.
-        if word[-1:] in self.signs and word[:-1].isalpha():
-            return self[word[:-1]] + self.signs[word[-1]]
-        if word.isascii() and word.isalpha():
-            return np.array([t.id for t in self.tokenizer.model.tokenize(SPACE + word)], "<u4").tobytes()
-        return self.encode(word if word[:1] == "\n" else " " + word)
 
-    def of(self, text: str) -> bytes:
-        words = LONE_SPACE.split(text) if BESIDE_SPACE.search(text) else text.split(" ")
-        return self.encode(words[0]) + b"".join(map(self.__getitem__, words[1:]))
+@lru_cache(maxsize=1)
+def tokenizer_of(path: str) -> ByteTokenizer:
+    """The tokenizer of this Python worker, which runs many tasks."""
+    return ByteTokenizer(path)
 
 
 class Piece(NamedTuple):
@@ -176,7 +186,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, waiting = WordIds(tokenizer_file), Waiting(capacity)
+        tokenizer, waiting = tokenizer_of(tokenizer_file), Waiting(capacity)
         sequence_id = (TaskContext.get().partitionId() << 40) - 1
         end = end_id.to_bytes(4, "little")
         rows: list[tuple] = []
@@ -198,7 +208,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = (words.of(text) if text else b"") + end
+                ids = (tokenizer.encode(text) if text else b"") + end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     piece = Piece(doc_id, start, total, ids[4 * start : 4 * (start + capacity)])
@@ -221,4 +231,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
             emit(sequence)
         yield flushed()
 
-    return docs.select("doc_id", F.col("text")).mapInArrow(pack, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(pack, PIECES)

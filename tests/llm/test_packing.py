@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 from tokenizers import Tokenizer
 
-from sensorlake.llm.packing import Piece, Waiting, pack_documents
+from sensorlake.llm.packing import ByteTokenizer, Piece, Waiting, pack_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Invented texts with unusual spaces, no words, and more tokens than a sequence.
@@ -62,3 +62,14 @@ def test_fill_is_the_best_choice():
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0
+
+
+def test_ids_are_those_of_the_tokenizer_file():
+    reference = Tokenizer.from_file(FILE)
+    reference.encode_special_tokens = True
+    signs = ["a", "B", "é", "中", "😀", "\u200d", "\u0301", "٣", "½", "\n", "\r\n", " ", "  ", "\u00a0", "\x85", "\x1f", "\u2028", "'s", "'", ".", "<|endoftext|>", "\0"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(signs, n)) for n in rng.integers(1, 15, 3000)] + ["x" + " " * 1_000_000 + "y"]
+    tokenizer = ByteTokenizer(FILE)
+    for text in texts:
+        assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
