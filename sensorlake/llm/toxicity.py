@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.words import slices
+
 # The kernel compares words by their runs of four letters with up to three others
 # between them; every letter of the run's span multiplies its weight by DECAY.
 LETTERS, SPAN, DECAY = 4, 7, 0.8
@@ -121,7 +123,7 @@ class InsultModel:
 def telling_words(toxic: set[bytes], clean: set[bytes]) -> list[bytes]:
     """Words that stand in toxic sentences more often than chance allows, the surest first."""
     bad = Counter(w for s in toxic for w in set(words_of(s)))
-    good = Counter(w for s in clean for w in set(words_of(s)))
+    good = Counter(w for s in clean for w in bad.keys() & words_of(s))
     share = len(toxic) / max(1, len(toxic) + len(clean))
     found = {}
     for word, n in bad.items():
@@ -172,7 +174,8 @@ def fit_insults(texts: list[bytes], labels: list[int], landmarks: int = 256, see
     np.add.at(runs, code, share * (root @ w[:-1]).astype(np.float32)[:, None])
     model = InsultModel(runs, float(w[-1]), 1.0, 0.0)
     # A logistic curve turns the worst word of a document into a probability.
-    z = np.column_stack([model.worst(texts), np.ones(len(texts))])
+    worst = np.concatenate([model.worst(texts[i : i + 256]) for i in range(0, len(texts), 256)])
+    z = np.column_stack([worst, np.ones(len(texts))])
     curve, target = np.zeros(2), np.array(labels, float)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(z @ curve, -30, 30)))
@@ -200,7 +203,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = 8000
     model = docs.sparkSession.sparkContext.broadcast(fit_insults(*training_sample(docs, labels, "toxic", training_docs)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores = model.value.score([t or b"" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
