@@ -63,3 +63,8 @@ def import_cells(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Import the older store's cell export as a table partitioned by store."""
     rows = cells.cells_to_rows(read_table(spark, tables_dir, "store_cells"))
     _write(rows, f"{out_dir.rstrip('/')}/imported", "store")
+
+
+def merge_stores(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the older store's versions and the new ones as one table partitioned by store."""
+    _write(jobs.merged_store(spark, tables_dir), f"{out_dir.rstrip('/')}/merged", "store")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import cells, daily, feeds, lateness, routing, silences, sites, storage
+from sensorlake.operators import cells, daily, feeds, lateness, migration, routing, silences, sites, storage
 from sensorlake.operators.parse import encode_line, storage_fields
 from sensorlake.plans.readings import ReadingsJob
 from sensorlake.session import ensure_session
@@ -266,6 +266,14 @@ def latest_datetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.latest_datetimes(read_table(spark, tables_dir, "store_cells"))
 
 
+def merged_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four newest versions of each key of the older store and the new tables together."""
+    job = readings_job(spark, tables_dir)
+    metrics = job.report_closed().join(routing.catalog_side(job.catalog, ["sensor", "family"]), "sensor")
+    new = migration.new_versions(storage.raw_rows(job.classified), storage.late_rows(job.classified), metrics, job.closed_days())
+    return migration.merge_versions(migration.old_versions(read_table(spark, tables_dir, "store_cells")), new)
+
+
 # Feeds over the stored tables -------------------------------------------------------
 
 

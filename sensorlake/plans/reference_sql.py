@@ -481,3 +481,31 @@ profile AS (
 SELECT p.site_id, day_end, site_name, mean_temperature, energy, energy_unmetered, water, water_unmetered, motion,
   CASE WHEN floor_area_m2 > 0 THEN energy / floor_area_m2 END AS energy_per_m2
 FROM profile p LEFT JOIN sites s ON s.site_id = p.site_id"""
+
+MERGED_STORE_SQL = f"""WITH closings AS ({DAY_CLOSINGS_SQL}),
+new_versions AS (
+  SELECT 'raw' AS store, row_key, value, arrival AS written, partition_id, record_offset FROM ({RAW_LOG_SQL})
+  UNION ALL
+  SELECT 'late', row_key, value, arrival, partition_id, record_offset FROM ({LATE_LOG_SQL})
+  UNION ALL
+  SELECT 'aggregated', a.row_key, a.value, d.close_arrival, 0, 0
+  FROM ({AGGREGATED_LOG_SQL}) a
+  JOIN meter_catalog m ON m.sensor = regexp_extract(a.label, '\\[(.*)\\]$', 1)
+  JOIN closings d ON d.family = m.family AND d.day_end = a.day_end
+),
+old_versions AS (
+  SELECT CASE store WHEN 'rawData' THEN 'raw' WHEN 'lateData' THEN 'late' ELSE 'aggregated' END AS store, row_key,
+    CASE WHEN regexp_full_match(trim(cell, {_WS}), {_NUMBER}) THEN TRY_CAST(trim(cell, {_WS}) AS DOUBLE) END AS value,
+    epoch_ms(version_ms) AS written
+  FROM store_cells WHERE qualifier = 'cf:value' AND store IN ('rawData', 'aggregatedData', 'lateData')
+),
+both_stores AS (
+  SELECT *, 'new' AS origin FROM new_versions
+  UNION ALL
+  SELECT store, row_key, value, written, 0, 0, 'old' FROM old_versions
+)
+SELECT store, row_key, version_rank, value, written, origin FROM (
+  SELECT *, row_number() OVER (PARTITION BY store, row_key
+    ORDER BY written DESC, origin, partition_id DESC, record_offset DESC, value DESC NULLS LAST) AS version_rank
+  FROM both_stores)
+WHERE version_rank <= 4"""

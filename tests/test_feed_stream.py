@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, data_dir
+from sensorlake.operators.parse import parse_lines
 from sensorlake.plans import reference_sql, streams
 
 
@@ -14,3 +15,13 @@ def test_messages_carry_every_stored_row(spark):
         "route", "row_key", "version", "m.measurement", F.to_timestamp("m.timestamp", "yyyy-MM-dd HH:mm").alias("ts"), "m.value"
     )
     assert assert_same_rows(rows, reference_sql.CONTINUOUS_FEEDS_SQL, tables) > 0
+
+
+def test_published_records_parse_back_to_every_stored_row(spark):
+    tables = data_dir("sf0.001")
+    sent = streams.published_records(spark, tables).cache()
+    stored = f"SELECT store, sensor, ts, value FROM ({reference_sql.STORED_LOG_SQL})"
+    assert assert_same_rows(sent.select(F.col("out_topic").alias("store"), F.col("name").alias("sensor"), "ts", "value"), stored, tables) > 0
+    parsed = parse_lines(sent.select("name", F.col("ts").alias("sent_ts"), F.col("value").alias("sent"), F.col("out_line").alias("line")))
+    wrong = parsed.filter("error is not null or not (sensor <=> name and ts <=> sent_ts and value <=> sent)")
+    assert wrong.count() == 0

@@ -59,6 +59,7 @@ PAIRS = [
     (jobs.silent_periods, sql.SILENT_PERIODS_SQL),
     (jobs.restated_days, sql.RESTATED_DAYS_SQL),
     (jobs.site_profiles, sql.SITE_PROFILES_SQL),
+    (jobs.merged_store, sql.MERGED_STORE_SQL),
 ]
 
 
