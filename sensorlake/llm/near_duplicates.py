@@ -81,15 +81,16 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id long, n_shingles long, set_a long, set_b long, {levels}")
 
 
-def regions(forest: DataFrame) -> DataFrame:
-    """Groups of neighbours small enough to compare: rows of region and doc_id.
+def regions(forest: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Groups of neighbours small enough to compare, and crowded ones: rows of region and doc_id.
 
     A region is what lies under a prefix of a tree, of the shallowest depth at
-    which it is small enough.  What is still too large at full depth, and so
-    nearly equal, is dealt out to several regions that share one document.
+    which it is small enough.  What is still too large at full depth is dealt
+    out to several regions that share one document, which links most near
+    copies; as a crowded region (with n_shingles) it is also returned whole.
     Regions with the same documents in several trees are one.
     """
-    found, large = [], None
+    found, large, crowded = [], None, None
     for depth, level in enumerate(_LEVELS):
         if large is None:
             members = forest.select("doc_id", "n_shingles", F.explode(level).alias("prefix"))
@@ -116,22 +117,55 @@ def regions(forest: DataFrame) -> DataFrame:
             break
     else:
         parts = F.ceil(F.col("weight") / REGION_SHINGLES)
-        part = F.pmod(F.xxhash64("doc_id"), parts)
+        part = F.pmod(F.xxhash64("doc_id", "region"), parts)
+        crowded = members.join(large, "prefix").select("region", "doc_id", "n_shingles").distinct()
         found.append(members.join(large, "prefix").select(F.xxhash64("region", part).alias("region"), "doc_id"))
         every = large.select("region", F.col("shared").alias("doc_id"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
         found.append(every.select(F.xxhash64("region", "part").alias("region"), "doc_id"))
     result = found[0]
     for more in found[1:]:
         result = result.unionByName(more)
-    return result.distinct()
+    return result.distinct(), crowded
 
 
-def linked_groups(sets: list[np.ndarray], percent: int) -> list[list[int]]:
+def unlinked_neighbours(crowded: DataFrame, least: DataFrame) -> DataFrame:
+    """Regions in which all neighbours meet that ``least`` does not link yet: region, doc_id and known.
+
+    ``known`` is the smallest document that links reach so far.  A crowded
+    region is cut into blocks of half a region, and every two blocks are
+    compared, unless both hold parts of the same linked group.  A crowd of
+    copies that are all linked takes no comparison.
+    """
+    half = REGION_SHINGLES / 2
+    reached = least.select(F.col("node").alias("doc_id"), F.col("least").alias("known"))
+    members = crowded.join(reached, "doc_id", "left").withColumn("known", F.coalesce("known", "doc_id")).checkpoint()
+    groups = members.groupBy("region", "known").agg(F.sum("n_shingles").alias("weight")).checkpoint()
+    is_large = F.col("weight") > half
+    large = groups.filter(is_large).select("region", "known", F.col("known").alias("own"), F.ceil(F.col("weight") / half).alias("own_parts"))
+    mixed = groups.groupBy("region").agg(F.count(F.lit(1)).alias("groups"), F.ceil(F.sum(F.when(~is_large, F.col("weight"))) / half).alias("parts"))
+    part = F.when(F.col("own").isNull(), F.pmod(F.xxhash64("known"), "parts")).otherwise(F.pmod(F.xxhash64("doc_id"), "own_parts"))
+    placed = (
+        members.join(F.broadcast(mixed.filter("groups > 1")), "region")
+        .join(F.broadcast(large), ["region", "known"], "left")
+        .select("region", "doc_id", "known", "own", F.xxhash64("own", part).alias("block"))
+        .checkpoint()
+    )
+    blocks = placed.select("region", "block", "own").distinct()
+    others = blocks.select("region", F.col("block").alias("other"), F.col("own").alias("other_own"))
+    pairs = blocks.join(others, "region").filter("block <= other and (own is null or other_own is null or own <> other_own)")
+    meetings = pairs.select(
+        "region", F.xxhash64("region", "block", "other").alias("meeting"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block")
+    )
+    return placed.join(meetings, ["region", "block"]).select(F.col("meeting").alias("region"), "doc_id", "known")
+
+
+def linked_groups(sets: list[np.ndarray], percent: int, known: np.ndarray) -> list[list[int]]:
     """Groups of two or more sets that chains of links hold together.
 
-    Sets are linked if they share ``percent`` of their union.  From each set
-    of a group, only those not yet in a group are compared, so that a thousand
-    copies take few comparisons each and no pairs are kept.
+    Sets are linked if they share ``percent`` of their union, or have the same
+    ``known`` group.  From each set of a group, only those not yet in a group
+    are compared, so that a thousand copies take few comparisons each and no
+    pairs are kept.
     """
     sizes = np.array([len(s) for s in sets])
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
@@ -140,8 +174,9 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> list[list[int]]:
     left, left_flat = np.arange(len(sets)), flat
     groups = []
     while len(left):
-        group, at = [int(left[0])], 0
-        left_flat, left = left_flat[sizes[left[0]] :], left[1:]
+        same = known[left] == known[left[0]]
+        group, at = left[same].tolist(), 0
+        left_flat, left = left_flat[np.repeat(~same, sizes[left])], left[~same]
         while at < len(group) and len(left):
             own = flat[bounds[group[at]] : bounds[group[at] + 1]]
             in_first[own] = True
@@ -150,6 +185,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> list[list[int]]:
             in_first[own] = False
             near = 100 * shared >= percent * (len(own) + sizes[left] - shared)
             if near.any():
+                near = np.isin(known[left], known[left[near]])
                 group += left[near].tolist()
                 left_flat, left = left_flat[np.repeat(~near, sizes[left])], left[~near]
             at += 1
@@ -191,7 +227,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     usable = signed.filter("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"))
     forest = usable.join(classes.select("doc_id", "set_a", "set_b"), ["doc_id", "set_a", "set_b"], "semi")
-    members = regions(forest).checkpoint()
+    near, crowded = regions(forest)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -200,18 +236,26 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     def link(region: pa.Table) -> pa.Table:
-        ids = region.column("doc_id").to_numpy()
+        known = region.column("known").to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in region.column("shingles").to_pylist()]
         a, b = [], []
-        for group in linked_groups(sets, percent):
-            a += ids[group].tolist()
-            b += [int(ids[group].min())] * len(group)
+        for group in linked_groups(sets, percent, known):
+            linked = np.unique(known[group]).tolist()
+            a += linked
+            b += linked[:1] * len(linked)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    compared = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "semi")
-    sets = compared.mapInArrow(gather, "doc_id long, shingles binary")
-    links = members.join(sets, "doc_id").groupBy("region").applyInArrow(link, "a long, b long")
-    least = least_reachable(links.filter("a <> b"))
+    def links(members: DataFrame) -> DataFrame:
+        members = members.checkpoint()
+        compared = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "semi")
+        sets = compared.mapInArrow(gather, "doc_id long, shingles binary")
+        return members.join(sets, "doc_id").groupBy("region").applyInArrow(link, "a long, b long").filter("a <> b")
+
+    least = least_reachable(links(near.withColumn("known", F.col("doc_id"))))
+    if crowded is not None:
+        # Links between groups carry every document on to the smallest of the joined groups.
+        further = links(unlinked_neighbours(crowded, least))
+        least = least_reachable(further.unionByName(least.filter("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b"))))
     of_class = classes.join(least.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_a", "set_b", F.coalesce("least", "doc_id").alias("class_component")
     )

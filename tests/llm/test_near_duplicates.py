@@ -41,6 +41,18 @@ def corpus():
     return list(enumerate(texts))
 
 
+def original_and_copies(rng):
+    """An invented text with the largest id, and copies that are like it but unlike each other."""
+    base = [f"w{i}" for i in range(200)]
+    rows = [(500, " ".join(base))]
+    for i in range(40):
+        text = list(base)
+        for start in range(5, 190, 38):
+            text[start + rng.randrange(0, 33)] = f"new{i}-{start}"
+        rows.append((i, " ".join(text)))
+    return rows
+
+
 def rows_of(frame):
     return sorted(tuple(r) for r in frame.collect())
 
@@ -58,6 +70,14 @@ def test_large_regions_are_split_without_losing_copies(spark, monkeypatch):
     assert {c for _, _, c, _ in rows_of(group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))} == {0}
 
 
+def test_copies_linked_only_through_an_original_in_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "REGION_SHINGLES", 400)
+    rows = original_and_copies(random.Random(3))
+    sets = [shingles(t) for _, t in rows]
+    assert not any(100 * len(a & b) >= 75 * len(a | b) for i, a in enumerate(sets[1:]) for b in sets[1 : i + 1])
+    assert rows_of(group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows)
+
+
 def test_rows_without_id_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b"), (2, "a b"), (2, "a b"), (3, "a b")], "doc_id long, text string")
     got = [tuple(r) for r in group_near_duplicates(docs).collect()]
