@@ -84,11 +84,12 @@ def signatures(docs: DataFrame) -> DataFrame:
 def regions(forest: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Groups of neighbours small enough to compare, and crowded ones: rows of region and doc_id.
 
-    A region is what lies under a prefix of a tree, of the shallowest depth at
-    which it is small enough.  What is still too large at full depth is dealt
-    out to several regions that share one document, which links most near
-    copies; as a crowded region (with n_shingles) it is also returned whole.
-    Regions with the same documents in several trees are one.
+    A region is what lies under a prefix of a tree.  Those too large at the
+    shallowest depth are crowded, and returned whole with n_shingles.  To link
+    most of their near copies cheaply, they are also cut by longer prefixes,
+    and what is still too large at full depth is dealt out to several regions
+    that share one document.  Regions with the same documents in several trees
+    are one.
     """
     found, large, crowded = [], None, None
     for depth, level in enumerate(_LEVELS):
@@ -115,10 +116,11 @@ def regions(forest: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         large = sizes.filter(~fits)
         if large.isEmpty():
             break
+        if crowded is None:
+            crowded = members.join(large, "prefix").select("region", "doc_id", "n_shingles").distinct()
     else:
         parts = F.ceil(F.col("weight") / REGION_SHINGLES)
         part = F.pmod(F.xxhash64("doc_id", "region"), parts)
-        crowded = members.join(large, "prefix").select("region", "doc_id", "n_shingles").distinct()
         found.append(members.join(large, "prefix").select(F.xxhash64("region", part).alias("region"), "doc_id"))
         every = large.select("region", F.col("shared").alias("doc_id"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
         found.append(every.select(F.xxhash64("region", "part").alias("region"), "doc_id"))

@@ -78,6 +78,18 @@ def test_copies_linked_only_through_an_original_in_a_crowd(spark, monkeypatch):
     assert rows_of(group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows)
 
 
+def test_pairs_too_long_for_a_region_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "REGION_SHINGLES", 300)
+    rows = []
+    for i in range(150):
+        text = [f"w{i}-{k}" for k in range(180)]
+        rows.append((2 * i, " ".join(text)))
+        text[10:170:32] = ["new"] * 5
+        rows.append((2 * i + 1, " ".join(text)))
+    got = rows_of(group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [c for _, _, c, _ in got] == [i - i % 2 for i in range(300)]
+
+
 def test_rows_without_id_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b"), (2, "a b"), (2, "a b"), (3, "a b")], "doc_id long, text string")
     got = [tuple(r) for r in group_near_duplicates(docs).collect()]
