@@ -89,11 +89,12 @@ def support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: flo
 
 
 def words_of(text: bytes) -> list[bytes]:
-    """Words between white space, words spelled letter by letter, and overlapping later parts of long words."""
+    """Words between white space, words spelled letter by letter, and overlapping later parts of long ones of both."""
     text = text.lower()
     half = LONGEST_WORD // 2
-    parts = [w[i : i + LONGEST_WORD] for w in LONG.findall(text) for i in range(half, len(w) - half, half)]
-    return text.split() + [w[::2][:LONGEST_WORD] for w in SPELLED.findall(text)] + parts
+    spelled = [w[::2] for w in SPELLED.findall(text)]
+    parts = [w[i : i + LONGEST_WORD] for w in LONG.findall(text) + spelled for i in range(half, len(w) - half, half)]
+    return text.split() + [w[:LONGEST_WORD] for w in spelled] + parts
 
 
 class InsultModel:

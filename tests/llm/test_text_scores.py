@@ -41,3 +41,12 @@ def test_all_of_a_long_word_is_read(length):
     word = b"".join(b"%d" % i for i in range(length))[:length]
     read = {word.find(w[:LONGEST_WORD]) + i for w in words_of(b"a " + word) if w != b"a" for i in range(len(w[:LONGEST_WORD]))}
     assert read == set(range(length))
+
+
+@pytest.mark.parametrize("length", [LONGEST_WORD, LONGEST_WORD + 1, 2 * LONGEST_WORD + 1, 1000])
+def test_all_of_a_long_spelled_passage_is_read(length):
+    # No run of four letters comes twice, so each is found where it stands.
+    letters = "".join(chr(97 + i // 26 % 26) + chr(97 + i % 26) for i in range(length))[:length].encode()
+    read = [w for w in words_of(b" ".join(letters[i : i + 1] for i in range(length))) if len(w) > 1]
+    assert max(map(len, read)) <= LONGEST_WORD
+    assert all(any(letters[i : i + 4] in w for w in read) for i in range(length - 3))
