@@ -14,13 +14,10 @@ from sensorlake.llm.contamination import contaminated_documents
 from sensorlake.llm.line_dedup import drop_repeated_lines
 from sensorlake.llm.near_duplicates import group_near_duplicates
 from sensorlake.llm.packing import pack_documents
-from sensorlake.llm.queries import BYTE_BPE, read, tokenizer_file
+from sensorlake.llm.queries import BYTE_BPE, LIKELY, read, tokenizer_file
 from sensorlake.llm.toxicity import score_toxicity
 from sensorlake.session import stage_table
 
-# A document goes when it is likelier toxic than not.
-TOXIC = 0.5
-
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not among ``rejected``; those without an id stay."""
@@ -29,7 +26,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that insult nobody, as far as the labelled ones tell."""
-    return without(docs, score_toxicity(docs, read(spark, tables_dir, "labels")).filter(F.col("score") >= TOXIC))
+    return without(docs, score_toxicity(docs, read(spark, tables_dir, "labels")).filter(F.col("score") >= LIKELY))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ from sensorlake.llm.vector_search import search_nearest
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
+# From this score on, a document is taken to have what the score stands for.
+LIKELY = 0.3
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -95,7 +97,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored(spark: SparkSession, tables_dir: str, score: Callable[[DataFrame, DataFrame], DataFrame], held_out: Column) -> DataFrame:
     """Scores of all documents, learned from the labels of those not held out."""
     scores = score(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels").filter(~held_out))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

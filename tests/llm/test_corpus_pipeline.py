@@ -1,9 +1,24 @@
 """Each stage of the pipeline acts on what the one before kept."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from sensorlake.llm import queries
 from tests.llm.corpus import INSULTS, labelled
 
 
+def test_what_is_predicted_toxic_goes(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 0) for i in range(20)], "doc_id long, toxic int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    scores = lambda docs, labels: docs.select("doc_id", (F.col("doc_id") * 0.2).cast("double").alias("score"))
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", scores)
+    monkeypatch.setattr(queries, "score_toxicity", scores)
+    fine = {r.doc_id for r in queries.toxicity_scores(spark, str(tmp_path)).filter("predicted = 0").collect()}
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()} == fine == {1}
+
+
 def test_stages_decide_one_after_the_other(spark, tmp_path):
     rows = labelled(300)
     clean = [r for r in rows if not r[2]]
