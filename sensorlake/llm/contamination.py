@@ -22,7 +22,7 @@ INDEX_BYTES = 2 << 20
 
 INDEX = "doc_ids array<long>, bounds binary, terms binary, term_ends binary, positions binary"
 SPANS = "array<struct<item_id:string,start:long,end:long,exact:boolean>>"
-MATCHES = f"doc_id long, n_words long, spans {SPANS}"
+MATCHES = f"index_row long, place long, doc_id long, n_words long, spans {SPANS}"
 
 
 def index_documents(docs: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def index_documents(docs: DataFrame) -> DataFrame:
 
     ``terms`` holds the sorted hashes of the words in these documents, and
     ``positions`` the places of each term in turn, up to its ``term_ends``.
-    Documents follow each other at the places in ``bounds``.
+    Documents follow each other at the places in ``bounds``.  ``index_row``
+    tells the rows apart, as ids may be missing or repeated.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +45,7 @@ def index_documents(docs: DataFrame) -> DataFrame:
             ids = pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([ids, *(pa.array([p.tobytes()], pa.binary()) for p in parts)], INDEX_NAMES)
 
-    return docs.select("doc_id", "text").mapInArrow(build, INDEX)
+    return docs.select("doc_id", "text").mapInArrow(build, INDEX).withColumn("index_row", F.monotonically_increasing_id())
 
 
 INDEX_NAMES = ["doc_ids", "bounds", "terms", "term_ends", "positions"]
@@ -124,10 +125,10 @@ def find_passages(index: DataFrame, items: DataFrame, size: int = 10, slop: int
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn).toArrow()
         spans = _search(index, part, size, slop)
         found = spans if found is None else found.unionByName(spans)
-    if turns == 1:
-        return found
-    every = F.flatten(F.collect_list("spans")).alias("spans")
-    return found.groupBy("doc_id").agg(F.first("n_words").alias("n_words"), every)
+    if turns > 1:
+        every = F.flatten(F.collect_list("spans")).alias("spans")
+        found = found.groupBy("index_row", "place").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), every)
+    return found.select("doc_id", "n_words", "spans")
 
 
 def _search(index: DataFrame, items: pa.Table, size: int, slop: int) -> DataFrame:
@@ -136,7 +137,7 @@ def _search(index: DataFrame, items: pa.Table, size: int, slop: int) -> DataFram
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = Passages(item_ids, texts, size)
         for batch in batches:
-            for doc_ids, *parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc_ids, *parts, index_row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 kinds = (np.int64, np.uint64, np.int64, np.int32)
                 bounds, terms, ends, positions = (np.frombuffer(p, k) for p, k in zip(parts, kinds, strict=True))
                 run, start, exact = passages.occurrences(terms, ends, positions.astype(np.int64), slop)
@@ -152,7 +153,9 @@ def _search(index: DataFrame, items: pa.Table, size: int, slop: int) -> DataFram
                     else:
                         spans[d].append({"item_id": item_ids[i], "start": s, "end": e, "exact": x})
                 kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("exact", pa.bool_())]))
-                yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(np.diff(bounds)), pa.array(spans, kind)], ["doc_id", "n_words", "spans"])
+                keys = [pa.array(np.full(len(doc_ids), index_row, np.int64)), pa.array(np.arange(len(doc_ids)))]
+                columns = [*keys, pa.array(doc_ids, pa.int64()), pa.array(np.diff(bounds)), pa.array(spans, kind)]
+                yield pa.RecordBatch.from_arrays(columns, ["index_row", "place", "doc_id", "n_words", "spans"])
 
     return index.mapInArrow(search, MATCHES)
 

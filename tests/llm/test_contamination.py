@@ -3,6 +3,7 @@
 import random
 import re
 
+from sensorlake.llm import contamination
 from sensorlake.llm.contamination import contaminated_documents, find_passages, index_documents
 
 
@@ -50,6 +51,16 @@ def test_passages_with_words_out_of_place(spark):
     assert {r.doc_id: {s.exact for s in r.spans} for r in found.collect()} == {1: {True}, 2: {False}, 3: set(), 4: set()}
 
 
+def test_rows_without_an_id_of_their_own_stay_apart_in_several_turns(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "ITEM_BYTES", 8)
+    docs = spark.createDataFrame([(None, "one two"), (None, "six"), (7, "three four five"), (7, "one two three four")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "one two"), ("b", "three four")], "item_id string, text string")
+    found = contaminated_documents(docs, items).select("doc_id", "n_words", "item_ids").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(None, 2, ["a"]), (None, 1, []), (7, 3, ["b"]), (7, 4, ["a", "b"])], key=str
+    )
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert contaminated_documents(docs, items).count() == 0
