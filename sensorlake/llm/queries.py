@@ -18,13 +18,16 @@ from sensorlake.llm.language_model import score_texts
 from sensorlake.llm.line_dedup import drop_repeated_lines
 from sensorlake.llm.near_duplicates import group_near_duplicates
 from sensorlake.llm.packing import pack_documents
+from sensorlake.llm.pattern_packing import pack_whole
 from sensorlake.llm.quality import score_quality
 from sensorlake.llm.sharding import shard_documents
+from sensorlake.llm.source_divergence import audit_sources
 from sensorlake.llm.token_counts import count_tokens, word_pieces
 from sensorlake.llm.toxicity import score_toxicity
 from sensorlake.llm.vector_search import search_nearest
 
 BYTE_BPE = "byte_bpe_50k.json"
+WORD_BPE = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
 # From this score on, a document is taken to have what the score stands for.
 LIKELY = 0.3
@@ -57,6 +60,17 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def whole_document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As few training sequences of at most 4096 tokens as possible, with only longer documents cut."""
+    pieces = pack_whole(read(spark, tables_dir, "documents"), tokenizer_file(WORD_BPE))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words typical of each."""
+    return audit_sources(read(spark, tables_dir, "documents"))
+
+
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forty shards of nearly equal bytes, with each document's place in its shard."""
     rows = shard_documents(read(spark, tables_dir, "documents"), shards=40)

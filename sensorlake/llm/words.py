@@ -38,14 +38,15 @@ _PLACE = stream(2, 1 << 16) | np.uint64(1)
 class Separators:
     """Which bytes separate words, with a random value for each other byte.
 
-    Upper-case A-Z share the values of a-z, so words are compared without case.
+    Unless ``cased``, upper-case A-Z share the values of a-z, so words are compared without case.
     """
 
-    def __init__(self, separators: bytes):
+    def __init__(self, separators: bytes, cased: bool = False):
         self.is_word = np.ones(256, bool)
         self.is_word[list(separators)] = False
         self.value = stream(1, 256)
-        self.value[65:91] = self.value[97:123]
+        if not cased:
+            self.value[65:91] = self.value[97:123]
         self.value[~self.is_word] = 0
 
 
