@@ -10,6 +10,7 @@ a processing-time trigger instead (see ``sensorlake.streaming``).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from sensorlake.streaming.ingest import (
     LOG_SCHEMA,
     METRICS_SCHEMA,
     RAW_SCHEMA,
+    SIDE_TABLES,
     IngestStream,
     StreamLayout,
     aggregated_output,
@@ -32,20 +34,19 @@ from sensorlake.streaming.ingest import (
 from sensorlake.streaming.sources import file_stream
 
 
-def run_ingest(spark: SparkSession, tables_dir: str) -> StreamLayout:
+def run_ingest(spark: SparkSession, tables_dir: str, side_tables: Collection[str] = SIDE_TABLES) -> StreamLayout:
     """Run the continuous job over the broker records of ``tables_dir`` to their end."""
     ensure_session(spark)
     layout = StreamLayout(f"{work_dir(spark)}/streams/{uuid.uuid4().hex}")
-    job = IngestStream(read_table(spark, tables_dir, "meter_catalog"), layout)
+    job = IngestStream(read_table(spark, tables_dir, "meter_catalog"), layout, side_tables=side_tables)
     # A file stream takes patterns; this one matches the table's own path only.
-    query = job.launch(file_stream(spark, table_path(tables_dir, "wire_messages")[:-1] + "[t]"))
-    query.awaitTermination()
+    job.run(file_stream(spark, table_path(tables_dir, "wire_messages")[:-1] + "[t]"))
     return layout
 
 
 def continuous_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics the continuous job emitted, each once, when its day closed."""
-    return aggregated_output(spark, run_ingest(spark, tables_dir))
+    return aggregated_output(spark, run_ingest(spark, tables_dir, side_tables=("late", "aggregated")))
 
 
 def _families(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -55,7 +56,7 @@ def _families(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def _run_windows(spark: SparkSession, tables_dir: str, build, name: str) -> DataFrame:
-    layout = run_ingest(spark, tables_dir)
+    layout = run_ingest(spark, tables_dir, side_tables=())
     outputs = []
     for family in _families(spark, tables_dir):
         stream = build(windows.accepted_stream(spark, layout.raw, RAW_SCHEMA), family)

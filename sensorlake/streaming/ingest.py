@@ -1,34 +1,41 @@
 """The continuous job: parse, quarantine, flag late rows, and emit each closed day.
 
-Each micro-batch of broker records is handled by ``IngestStream.process``:
-
-1. Records are parsed; unusable lines go to the quarantine table.
-2. Readings are flagged late against the family progress saved by earlier
-   batches and the closing table of the batch itself, so the decision is
-   the same however the input is cut into batches.
-3. Raw rows (late or not) and late rows of interval sub-meters are written.
-4. Days that closed in this batch are computed from the accepted raw rows
-   of those days (and the day before, for meter differences) and written to
-   the aggregated table, once.
-5. The families' progress is saved under the batch id.
-
-Every table gets a batch's rows at once and only once, so a batch replayed
-after a failure writes what was still missing, and each step reads only
-state saved under earlier batch ids.  Redelivered records are removed by
-the stream itself before the batch, however late they come.
+Partitions of a broker are not read at the same pace, so a micro-batch can
+hold readings that arrived hours after others still to come.  Whether a
+reading is late depends on what arrived before it, so readings are held until
+every partition has been read past their arrival.  Each micro-batch:
+
+1. drops the records that were read before, however long ago, by the
+   intervals of offsets read from each partition;
+2. parses the others, sets unusable lines aside and holds the readings;
+3. releases the held readings that arrived before the point that all
+   partitions have passed: they are flagged late by what arrived before them,
+   and written to the raw and late tables;
+4. computes the days that closed from their accepted raw rows (and those of
+   the day before, for meter differences) and writes them to the aggregated
+   table, once.
+
+``finish`` releases what is still held when the input has ended.
+
+The job's work is numbered in steps: batch ``n`` is step ``2n``, and finishing
+after it is the next one.  Every table gets a step's rows at once and only once,
+and each step reads only the state that earlier steps saved, so a batch
+replayed after a failure writes what was still missing and nothing else.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions import day_end, minute_key
-from sensorlake.operators import daily, lateness
+from sensorlake.operators import daily, lateness, offsets
 from sensorlake.operators.parse import parse_lines, quarantined, usable
 from sensorlake.operators.records import ARRIVAL_ORDER, RECORD_KEY
 from sensorlake.operators.routing import with_catalog
@@ -63,10 +70,22 @@ LOG_SCHEMA = (
     "store string, row_key string, sensor string, ts timestamp, value double, version bigint, "
     "arrival timestamp, day date, batch_id bigint"
 )
-PROGRESS_SCHEMA = "family string, max_ts timestamp, batch_id bigint"
+HELD_SCHEMA = (
+    "topic string, partition_id int, record_offset bigint, arrival timestamp, sensor string, ts timestamp, "
+    "value double, family string, kind string, parent string, batch_id bigint"
+)
+PROGRESS_SCHEMA = "family string, max_ts timestamp"
+# Up to which arrival readings were released, the first arrival of all (both in microseconds), and the first
+# step with readings still held.
+RELEASED_SCHEMA = "until bigint, oldest bigint, held_from bigint"
 METRICS_SCHEMA = "metric string, sensor string, label string, day_end timestamp, value double"
 
 
+# Tables the job writes besides the raw and quarantine tables.
+LOG, COUNTS = "log", "counts"
+SIDE_TABLES = (LATE, AGGREGATED, LOG, COUNTS)
+
+
 class StreamLayout:
     """Folders of the continuous job's tables under one root."""
 
@@ -104,10 +123,30 @@ class StreamLayout:
     def progress(self) -> str:
         return self.table("progress")
 
+    @property
+    def held(self) -> str:
+        return self.table("held")
+
+    @property
+    def offsets(self) -> str:
+        return self.table("offsets")
+
+    @property
+    def released(self) -> str:
+        return self.table("released")
+
     def checkpoint(self, name: str) -> str:
         return self.table(f"_checkpoints/{name}")
 
 
+HELD_COLUMNS = ["topic", "partition_id", "record_offset", "arrival", "sensor", "ts", "value", "family", "kind", "parent"]
+
+
+def _in_late_table() -> Column:
+    """Late readings that have a table of their own: those of energy and water sub-meters."""
+    return F.col("is_late") & (F.col("kind") == "interval") & F.col("family").isin(LATE_TABLE_FAMILIES)
+
+
 def _file_system(spark: SparkSession, path: str):
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -139,7 +178,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str])
 
 
 class IngestStream:
-    """Continuous daily job over a stream of broker records."""
+    """Continuous daily job over a stream of broker records.
+
+    ``longest_lag`` is how far apart in arrival the job lets partitions be.
+    One that falls back further is taken to be idle, and its readings are then
+    judged when they come.  For as long after the first arrival, nothing is
+    released, since partitions may still show up.  ``side_tables`` names the tables to
+    write besides the raw and quarantine tables; the log and the counts need the
+    aggregated table.
+    """
 
     def __init__(
         self,
@@ -147,55 +194,93 @@ class IngestStream:
         layout: StreamLayout,
         start: str = daily.DEFAULT_START,
         delay_days: int = lateness.DEFAULT_DELAY_DAYS,
+        longest_lag: dt.timedelta = dt.timedelta(days=1),
+        side_tables: Collection[str] = SIDE_TABLES,
     ):
         self.catalog = catalog
         self.layout = layout
         self.start = start
         self.delay_days = delay_days
+        self.longest_lag = longest_lag
+        self.side_tables = side_tables
 
-    # State saved by earlier batches ------------------------------------------
+    # State saved by earlier steps --------------------------------------------
 
-    def _prior_progress(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        path = self.layout.progress
-        if _exists(spark, path):
-            saved = spark.read.schema(PROGRESS_SCHEMA).parquet(path).filter(F.col("batch_id") < batch_id)
-            return saved.groupBy("family").agg(F.max("max_ts").alias("prior_max_ts"))
-        return spark.createDataFrame([], "family string, prior_max_ts timestamp")
+    def _saved(self, spark: SparkSession, path: str, schema: str, step: int) -> DataFrame:
+        """What the last step before ``step`` saved; only that step's folder is read."""
+        for earlier in (step - 1, step - 2):
+            if _exists(spark, f"{path}/batch_id={earlier}"):
+                return spark.read.schema(schema).parquet(f"{path}/batch_id={earlier}")
+        return spark.createDataFrame([], schema)
 
-    def _accepted_log(self, spark: SparkSession, days: list, batch_id: int) -> DataFrame:
+    def _accepted_log(self, spark: SparkSession, days: list, step: int) -> DataFrame:
         return (
             spark.read.schema(RAW_SCHEMA)
             .parquet(self.layout.raw)
-            .filter(F.col("day").isin(days) & (F.col("batch_id") <= batch_id) & ~F.col("is_late"))
+            .filter(F.col("day").isin(days) & (F.col("batch_id") <= step) & ~F.col("is_late"))
         )
 
     # One micro-batch --------------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Copies were removed by the stream before the batch (see ``launch``).
-        # The batch is parsed once and kept: the quarantine, the closing
-        # table and the classified readings all read the same parsed rows.
-        parsed = parse_lines(batch).persist()
+        """Take in one batch of records, and release the readings that all partitions have passed."""
+        spark, step = batch.sparkSession, 2 * batch_id
+        read_before = self._saved(spark, self.layout.offsets, offsets.INTERVALS_SCHEMA, step)
+        # Parsed once and kept: the quarantine, the held readings and the offsets all need it.
+        parsed = parse_lines(offsets.unread_records(batch, read_before)).persist()
         try:
-            self._process(spark, parsed, batch_id)
+            bad = quarantined(parsed).select(*RECORD_KEY, "arrival", "msg_key", "line", "error")
+            _write_batch(bad, self.layout.quarantine, step, [])
+            readings = with_catalog(usable(parsed).select(*READING_COLUMNS), self.catalog)
+            _write_batch(readings.select(HELD_COLUMNS), self.layout.held, step, [])
+            intervals = read_before.unionByName(offsets.read_intervals(parsed))
+            _write_batch(offsets.join_intervals(intervals).coalesce(1), self.layout.offsets, step, [])
         finally:
             parsed.unpersist()
-
-    def _process(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
-        _write_batch(
-            quarantined(parsed).select(*RECORD_KEY, "arrival", "msg_key", "line", "error"),
-            self.layout.quarantine,
-            batch_id,
-            [],
-        )
-        readings = with_catalog(usable(parsed).select(*READING_COLUMNS), self.catalog, "inner")
-        closing = small_side(lateness.closing_table(readings, self.delay_days))
-        prior = small_side(self._prior_progress(spark, batch_id).persist())
+        self._release(spark, step, ended=False)
+
+    def finish(self, spark: SparkSession) -> None:
+        """Release the readings still held, after the last batch of an input that has ended."""
+        if _exists(spark, self.layout.released):
+            steps = spark.read.schema(RELEASED_SCHEMA + ", batch_id bigint").parquet(self.layout.released)
+            last = steps.agg(F.max("batch_id")).first()[0]
+            if last % 2 == 0:
+                self._release(spark, last + 1, ended=True)
+
+    def _release(self, spark: SparkSession, step: int, ended: bool) -> None:
+        """Flag and store the held readings that arrived before all partitions' progress, or all once the input has ended."""
+        before = self._saved(spark, self.layout.released, RELEASED_SCHEMA, step).first() or Row(until=None, oldest=None, held_from=0)
+        folders = [f"{self.layout.held}/batch_id={s}" for s in range(before.held_from, step + 1, 2)]
+        held = spark.read.schema(HELD_SCHEMA).option("basePath", self.layout.held).parquet(*folders)
+        arrived = F.unix_micros("arrival")
+        # Readings of earlier steps that arrived before the last release went out with it.
+        waiting = held if before.until is None else held.filter((F.col("batch_id") == step) | (arrived >= before.until))
+
+        partitions = spark.read.schema(offsets.INTERVALS_SCHEMA).parquet(f"{self.layout.offsets}/batch_id={step - step % 2}")
+        newest = offsets.newest_arrivals(partitions)
+        oldest = before.oldest if before.oldest is not None or not newest else held.agg(F.min(arrived)).first()[0]
+        until = offsets.read_until(newest, oldest, before.until, self.longest_lag)
+        held_from = before.held_from
+        if ended:
+            self._store(spark, waiting, step)
+            until, held_from = max(newest, default=until), step + 1
+        elif until is None:
+            _write_batch(self._saved(spark, self.layout.progress, PROGRESS_SCHEMA, step), self.layout.progress, step, [])
+        else:
+            self._store(spark, waiting.filter(arrived < until), step)
+            left = waiting.filter(arrived >= until).agg(F.min("batch_id")).first()[0]
+            held_from = step + 2 if left is None else left
+        released = spark.createDataFrame([(until, oldest, held_from)], RELEASED_SCHEMA)
+        _write_batch(released.coalesce(1), self.layout.released, step, [])
+
+    def _store(self, spark: SparkSession, readings: DataFrame, step: int) -> None:
+        """Flag readings, which follow all stored ones in arrival, and write them and the days they close."""
+        closing = lateness.closing_table(readings, self.delay_days).persist()
+        prior = self._saved(spark, self.layout.progress, PROGRESS_SCHEMA, step).withColumnRenamed("max_ts", "prior_max_ts")
         open_until = F.expr(f"INTERVAL {self.delay_days} DAYS 1 MINUTES")
         classified = (
-            lateness.classify_late(readings, closing)
-            .join(prior, "family", "left")
+            lateness.classify_late(readings, small_side(closing))
+            .join(small_side(prior), "family", "left")
             .withColumn(
                 "is_late",
                 F.col("is_late") | F.coalesce(F.col("prior_max_ts") >= F.col("day_end") + open_until, F.lit(False)),
@@ -206,36 +291,30 @@ class IngestStream:
         )
         try:
             with_day = classified.withColumn("day", F.to_date("day_end"))
-            _write_batch(with_day, self.layout.raw, batch_id, ["day"])
-            late = with_day.filter(
-                F.col("is_late") & (F.col("kind") == "interval") & F.col("family").isin(LATE_TABLE_FAMILIES)
-            )
-            _write_batch(late, self.layout.late, batch_id, ["day"])
-
+            _write_batch(with_day, self.layout.raw, step, ["day"])
+            if LATE in self.side_tables:
+                _write_batch(with_day.filter(_in_late_table()), self.layout.late, step, ["day"])
             progress = (
-                classified.groupBy("family")
-                .agg(F.max("ts").alias("batch_max_ts"))
+                closing.groupBy("family")
+                .agg(F.max("max_ts").alias("batch_max_ts"))
                 .join(prior, "family", "full")
-                .select(
-                    "family",
-                    F.greatest("batch_max_ts", "prior_max_ts").alias("max_ts"),
-                    "prior_max_ts",
-                )
+                .select("family", F.greatest("batch_max_ts", "prior_max_ts").alias("max_ts"), "prior_max_ts")
             )
-            closing_days = self._closing_days(progress, classified)
-            metrics = self._emit_closed(spark, closing_days, batch_id)
-            self._write_log(spark, classified, metrics, batch_id)
-            self._write_counts(classified, metrics, batch_id)
-            _write_batch(progress.select("family", "max_ts"), self.layout.progress, batch_id, [])
+            if AGGREGATED in self.side_tables:
+                metrics = self._emit_closed(spark, self._closing_days(progress, classified), step)
+                if LOG in self.side_tables:
+                    self._write_log(spark, classified, metrics, step)
+                if COUNTS in self.side_tables:
+                    self._write_counts(classified, metrics, step)
+            _write_batch(progress.select("family", "max_ts").coalesce(1), self.layout.progress, step, [])
         finally:
             classified.unpersist()
-            prior.unpersist()
+            closing.unpersist()
 
     def _write_counts(self, classified: DataFrame, metrics: DataFrame, batch_id: int) -> None:
         """Records this batch stored per table; summed over batches they are the running counts."""
-        late = F.col("is_late") & (F.col("kind") == "interval") & F.col("family").isin(LATE_TABLE_FAMILIES)
         readings = classified.agg(
-            F.count(F.lit(1)).alias(RAW), F.count(F.when(late, F.lit(1))).alias(LATE)
+            F.count(F.lit(1)).alias(RAW), F.count_if(_in_late_table()).alias(LATE)
         ).select(F.expr(f"stack(2, '{RAW}', {RAW}, '{LATE}', {LATE}) AS (store, records)"))
         closed = metrics.agg(F.count(F.lit(1)).alias("records")).select(F.lit(AGGREGATED).alias("store"), "records")
         _write_batch(readings.unionByName(closed), self.layout.counts, batch_id, [])
@@ -313,9 +392,7 @@ class IngestStream:
         counted from the log partitions of the same days written by earlier
         batches, and this batch's rows follow them in arrival order.
         """
-        late = classified.filter(
-            F.col("is_late") & (F.col("kind") == "interval") & F.col("family").isin(LATE_TABLE_FAMILIES)
-        )
+        late = classified.filter(_in_late_table())
         readings = (
             classified.withColumn("store", F.lit(RAW))
             .unionByName(late.withColumn("store", F.lit(LATE)))
@@ -354,16 +431,18 @@ class IngestStream:
 
     def launch(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Start the job over a stream of broker records (see ``sources``)."""
-        # Copies are found however late they come: a limit on their delay would also drop
-        # the records of a partition that lags behind the others.
-        deduped = records.dropDuplicates(RECORD_KEY)
         writer = (
-            deduped.writeStream.foreachBatch(self.process)
+            records.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.layout.checkpoint("ingest"))
             .queryName(f"ingest_{os.path.basename(self.layout.root)}")
         )
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
+    def run(self, records: DataFrame) -> None:
+        """Run the job over a stream until its input is exhausted, and finish it."""
+        self.launch(records).awaitTermination()
+        self.finish(records.sparkSession)
+
 
 def stored_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Records stored per table so far: the sum of the per-batch counts."""

@@ -67,7 +67,7 @@ def test_stream_in_batches_equals_batch_job(spark, tmp_path):
     _write_files(spark, rows, source, 4)
     layout = StreamLayout(str(tmp_path / "out"))
     job = IngestStream(catalog(spark, CATALOG), layout)
-    job.launch(file_stream(spark, f"{source}/*", files_per_batch=1)).awaitTermination()
+    job.run(file_stream(spark, f"{source}/*", files_per_batch=1))
     expected = _expected(spark, rows)
     assert _as_set(aggregated_output(spark, layout)) == _as_set(expected.report_closed())
     raw = spark.read.parquet(layout.raw)
@@ -92,19 +92,17 @@ def test_restart_and_replay_change_nothing(spark, tmp_path):
     job = IngestStream(catalog(spark, CATALOG), layout)
     job.launch(file_stream(spark, f"{source}/*/*", files_per_batch=1)).awaitTermination()
     _write_files(spark, rows[half:], source + "/b", 2)
-    job.launch(file_stream(spark, f"{source}/*/*", files_per_batch=1)).awaitTermination()
+    job.run(file_stream(spark, f"{source}/*/*", files_per_batch=1))
     first = _as_set(aggregated_output(spark, layout))
     assert first == _as_set(_expected(spark, rows).report_closed())
 
     # Replaying the last batch (the last file) writes no new file, which streams over the table would read again.
     second = rows[half:]
     last_file = second[-(-len(second) // 2) :]
-    # The stream hands the batch over without records seen in earlier batches.
-    seen = {r[:3] for r in rows[: len(rows) - len(last_file)]}
-    last_file = [r for r in last_file if r[:3] not in seen]
-    last = spark.read.parquet(layout.raw).agg(F.max("batch_id")).first()[0]
+    last = spark.read.parquet(layout.offsets).agg(F.max("batch_id")).first()[0] // 2
     files = {table: set(spark.read.parquet(table).inputFiles()) for table in (layout.raw, layout.log, layout.aggregated)}
     job.process(spark.createDataFrame(last_file, WIRE_MESSAGES_SCHEMA), last)
+    job.finish(spark)
     assert _as_set(aggregated_output(spark, layout)) == first
     assert all(set(spark.read.parquet(table).inputFiles()) == before for table, before in files.items())
 
@@ -114,9 +112,8 @@ def test_native_windows_equal_closed_report(spark, tmp_path):
     source = str(tmp_path / "source")
     _write_files(spark, rows, source, 3)
     layout = StreamLayout(str(tmp_path / "out"))
-    IngestStream(catalog(spark, CATALOG), layout).launch(
-        file_stream(spark, f"{source}/*", files_per_batch=1)
-    ).awaitTermination()
+    IngestStream(catalog(spark, CATALOG), layout, side_tables=()).run(file_stream(spark, f"{source}/*", files_per_batch=1))
+    assert not os.path.exists(layout.late)
     got = set()
     for name, build in [
         ("daily", windows.daily_window),
