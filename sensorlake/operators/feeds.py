@@ -145,12 +145,14 @@ def _routes(routes: DataFrame) -> DataFrame:
     )
 
 
-def _with_local_name(stored: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_local_name(stored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the name each measurement's sensor has within its site; null for metrics."""
     names = small_side(catalog.select(F.col("sensor").alias("measurement"), "local_name"))
     return stored.join(names, "measurement", "left")
 
 
-def _kept(local_names: Column, local_name: Column) -> Column:
+def carries(local_names: Column, local_name: Column) -> Column:
+    """Whether a feed limited to ``local_names`` (null: not limited) carries a sensor."""
     return local_names.isNull() | F.coalesce(F.array_contains(local_names, local_name), F.lit(False))
 
 
@@ -165,8 +167,8 @@ def scan_since(stored: DataFrame, routes: DataFrame) -> DataFrame:
 
 def route_feeds(stored: DataFrame, routes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per route, every row of its table whose sensor's local name it lists."""
-    rows = _with_local_name(stored, catalog).join(_routes(routes), "store")
-    return rows.filter(_kept(F.col("local_names"), F.col("local_name"))).select(
+    rows = with_local_name(stored, catalog).join(_routes(routes), "store")
+    return rows.filter(carries(F.col("local_names"), F.col("local_name"))).select(
         "route", "row_key", "measurement", "ts", "value"
     )
 
@@ -179,13 +181,13 @@ def feed_cursors(stored: DataFrame, routes: DataFrame, catalog: DataFrame) -> Da
     """
     route_table = _routes(routes)
     scanned = (
-        _with_local_name(stored, catalog)
+        with_local_name(stored, catalog)
         .join(route_table, "store")
         .filter(F.col("row_key") >= F.col("cursor"))
         .groupBy("route")
         .agg(
             F.count(F.lit(1)).alias("scanned"),
-            F.count(F.when(_kept(F.col("local_names"), F.col("local_name")), F.lit(1))).alias("delivered"),
+            F.count(F.when(carries(F.col("local_names"), F.col("local_name")), F.lit(1))).alias("delivered"),
             F.max("row_key").alias("last_key"),
         )
     )

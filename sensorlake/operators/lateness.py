@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions import day_end
-from sensorlake.operators.records import arrival_position
+from sensorlake.operators.records import arrival_position, position_arrival
 from sensorlake.session import small_side
 
 DEFAULT_DELAY_DAYS = 2
@@ -79,6 +79,12 @@ def family_progress(closing: DataFrame) -> DataFrame:
     return closing.groupBy("family").agg(F.max("max_ts").alias("max_ts"))
 
 
+def close_arrivals(closing: DataFrame) -> DataFrame:
+    """When each closed day of a family closed: ``family``, ``day_end``, ``close_arrival``."""
+    rows = closing.filter(F.col("close_position").isNotNull())
+    return rows.select("family", "day_end", position_arrival(F.col("close_position")).alias("close_arrival"))
+
+
 def is_day_closed(day: str, family_max_ts: str, delay_days: int = DEFAULT_DELAY_DAYS):
     """Whether a family that has seen ``family_max_ts`` has closed day ``day``."""
     return F.col(family_max_ts) >= F.col(day) + F.expr(f"INTERVAL {delay_days} DAYS 1 MINUTES")

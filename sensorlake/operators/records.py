@@ -98,3 +98,9 @@ def arrival_position() -> Column:
     return F.when(in_range, packed).otherwise(
         F.raise_error(F.lit("record_offset or partition_id outside the packed arrival range"))
     )
+
+
+def position_arrival(position: Column) -> Column:
+    """The arrival of the record at a packed position."""
+    millis = F.floor(position / F.expr("CAST(1e25 AS DECIMAL(26,0))"))
+    return F.timestamp_millis(millis.cast("long"))

@@ -85,6 +85,26 @@ def versioned_log(raw: DataFrame, aggregated: DataFrame, late: DataFrame) -> Dat
     return readings.unionByName(metrics)
 
 
+def written_versions(raw: DataFrame, late: DataFrame, metrics: DataFrame, close_arrivals: DataFrame) -> DataFrame:
+    """Every version of every stored row with the time it was written (see ``polls``).
+
+    Readings are written as they arrive, and ``metrics`` (with the ``family`` of their
+    sensor) when their family's day closes.
+    """
+    columns = ["row_key", "sensor", "ts", "value", F.col("arrival").alias("written"), arrival_position().alias("version")]
+    closed = metrics.join(close_arrivals, ["family", "day_end"]).select(
+        F.lit(AGGREGATED).alias("store"),
+        minute_key(F.col("day_end"), F.col("label")).alias("row_key"),
+        F.col("label").alias("sensor"),
+        F.col("day_end").alias("ts"),
+        "value",
+        F.col("close_arrival").alias("written"),
+        F.lit(1).cast("decimal(38,0)").alias("version"),
+    )
+    readings = raw.select(F.lit(RAW).alias("store"), *columns).unionByName(late.select(F.lit(LATE).alias("store"), *columns))
+    return readings.unionByName(closed)
+
+
 def latest_versions(rows: DataFrame) -> DataFrame:
     """Latest-version view: per row key, the row that arrived last.
 

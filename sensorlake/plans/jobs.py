@@ -6,13 +6,15 @@ Parquet tables, builds the plan and returns it without collecting.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import cells, daily, feeds, lateness, migration, routing, silences, sites, storage
+from sensorlake.operators import cells, daily, feeds, lateness, migration, polls, routing, silences, sites, storage
 from sensorlake.operators.parse import encode_line, storage_fields
 from sensorlake.plans.readings import ReadingsJob
-from sensorlake.session import ensure_session
+from sensorlake.session import ensure_session, work_dir
 from sensorlake.sources import read_table
 
 KEY = ["topic", "partition_id", "record_offset"]
@@ -312,6 +314,26 @@ def feed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_messages_json(feed_rows(spark, tables_dir))
 
 
+# Nightly visits of January 2020, and one after everything has arrived.
+NIGHTS = [f"2020-01-{day:02} 00:00:00" for day in range(2, 32)] + ["2020-02-01 00:00:00", polls.LATER]
+
+
+def polled_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each feed got from nightly polls that went on from its saved cursor."""
+    job = readings_job(spark, tables_dir)
+    folder = f"{work_dir(spark)}/polls/{uuid.uuid4().hex}"
+    feed_polls = polls.FeedPolls(spark, folder, read_table(spark, tables_dir, "feed_routes"), job.catalog)
+    feed_polls.poll(job.written_versions(), NIGHTS)
+    return feed_polls.deliveries()
+
+
+def nightly_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each night changed in the latest-version view of the stored tables."""
+    view = polls.LatestView(spark, f"{work_dir(spark)}/views/{uuid.uuid4().hex}")
+    view.update(readings_job(spark, tables_dir).written_versions(), NIGHTS)
+    return view.changes()
+
+
 # Dashboard panels over received feed messages ------------------------------------------
 
 

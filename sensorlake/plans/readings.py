@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions import day_end
-from sensorlake.operators import daily, lateness
+from sensorlake.operators import daily, lateness, storage
 from sensorlake.operators.parse import parse_lines, quarantined, reading_part, usable
 from sensorlake.operators.records import RECORD_KEY, distinct_records, with_arrival_seq
 from sensorlake.operators.routing import catalog_side, with_catalog
@@ -168,6 +168,13 @@ class ReadingsJob:
     def report_closed(self) -> DataFrame:
         return self.closed_only(self.report())
 
+    def written_versions(self) -> DataFrame:
+        """Every version of every stored row, with the time it was written."""
+        metrics = self.report_closed().join(catalog_side(self.catalog, ["sensor", "family"]), "sensor")
+        return storage.written_versions(
+            storage.raw_rows(self.classified), storage.late_rows(self.classified), metrics, small_side(lateness.close_arrivals(self.closing))
+        )
+
     def restatement(self) -> DataFrame:
         """Metrics of closed days as published, and with their late readings counted in.
 

@@ -509,3 +509,46 @@ SELECT store, row_key, version_rank, value, written, origin FROM (
     ORDER BY written DESC, origin, partition_id DESC, record_offset DESC, value DESC NULLS LAST) AS version_rank
   FROM both_stores)
 WHERE version_rank <= 4"""
+
+_WRITTEN = f"""closings AS ({DAY_CLOSINGS_SQL}),
+nights AS (
+  SELECT i AS visit, TIMESTAMP '2020-01-01' + to_days(CAST(i AS INT)) AS seen FROM range(1, 32) t(i)
+  UNION ALL SELECT 32, TIMESTAMP '9999-01-01'
+),
+versions AS (
+  SELECT 'raw' AS store, row_key, sensor, ts, value, arrival AS written, partition_id, record_offset FROM ({RAW_LOG_SQL})
+  UNION ALL
+  SELECT 'late', row_key, sensor, ts, value, arrival, partition_id, record_offset FROM ({LATE_LOG_SQL})
+  UNION ALL
+  SELECT 'aggregated', a.row_key, a.label, a.day_end, a.value, d.close_arrival, 0, 0
+  FROM ({AGGREGATED_LOG_SQL}) a
+  JOIN meter_catalog m ON m.sensor = regexp_extract(a.label, '\\[(.*)\\]$', 1)
+  JOIN closings d ON d.family = m.family AND d.day_end = a.day_end
+),
+seen AS (
+  SELECT *, (SELECT min(visit) FROM nights WHERE nights.seen >= versions.written) AS visit FROM versions
+),
+nightly AS (
+  SELECT * FROM seen
+  QUALIFY row_number() OVER (PARTITION BY store, row_key, visit ORDER BY written DESC, partition_id DESC, record_offset DESC) = 1
+)"""
+
+POLLED_FEEDS_SQL = f"""WITH {_WRITTEN},
+first_seen AS (SELECT * FROM nightly QUALIFY row_number() OVER (PARTITION BY store, row_key ORDER BY visit) = 1),
+tops AS (
+  SELECT r.route, r.local_names, r.store, n.visit, coalesce(r.cursor, '0000000000') AS begin,
+    (SELECT max(row_key) FROM first_seen f WHERE f.store = r.store AND f.visit < n.visit) AS top
+  FROM feed_routes r CROSS JOIN nights n
+)
+SELECT t.route, f.row_key, CAST(f.visit AS INT) AS poll, f.sensor AS measurement, f.ts, f.value
+FROM first_seen f
+JOIN tops t ON t.store = f.store AND t.visit = f.visit
+LEFT JOIN meter_catalog c ON c.sensor = f.sensor
+WHERE f.row_key >= CASE WHEN t.top >= t.begin THEN t.top || '0' ELSE t.begin END
+  AND (t.local_names IS NULL OR coalesce(list_contains(t.local_names, c.local_name), false))"""
+
+NIGHTLY_CHANGES_SQL = f"""WITH {_WRITTEN}
+SELECT CAST(visit AS INT) AS night, store, row_key, CASE WHEN known IS NULL THEN 'insert' ELSE 'update' END AS change, old_value, value AS new_value
+FROM (SELECT *, lag(value) OVER by_key AS old_value, lag(visit) OVER by_key AS known FROM nightly
+      WINDOW by_key AS (PARTITION BY store, row_key ORDER BY visit))
+WHERE known IS NULL OR value IS DISTINCT FROM old_value"""

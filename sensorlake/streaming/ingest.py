@@ -27,7 +27,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -42,6 +41,7 @@ from sensorlake.operators.routing import with_catalog
 from sensorlake.operators.storage import AGGREGATED, LATE, LATE_TABLE_FAMILIES, RAW
 from sensorlake.plans.readings import READING_COLUMNS
 from sensorlake.session import small_side
+from sensorlake.sources.published import exists, publish, staging_folder
 
 RAW_COLUMNS = [
     "row_key",
@@ -147,17 +147,7 @@ def _in_late_table() -> Column:
     return F.col("is_late") & (F.col("kind") == "interval") & F.col("family").isin(LATE_TABLE_FAMILIES)
 
 
-def _file_system(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _file_system(spark, path)
-    return fs.exists(hadoop_path)
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str]) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str], file_format: str = "parquet") -> None:
     """Publish one batch's rows as partition ``batch_id`` of a table, all at once.
 
     The rows are written beside the tables and moved in with one rename, so
@@ -167,14 +157,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str])
     """
     spark = df.sparkSession
     published = f"{path}/batch_id={batch_id}"
-    if _exists(spark, published):
-        return
-    staged = f"{os.path.dirname(path)}/_staged/{uuid.uuid4().hex}"
-    df.write.partitionBy(*partitions).parquet(staged)
-    fs, table = _file_system(spark, path)
-    fs.mkdirs(table)
-    if not fs.rename(_file_system(spark, staged)[1], _file_system(spark, published)[1]):
-        raise OSError(f"could not publish {published}")
+    if not exists(spark, published):
+        staged = staging_folder(path)
+        df.write.format(file_format).partitionBy(*partitions).save(staged)
+        publish(spark, staged, published)
 
 
 class IngestStream:
@@ -209,7 +195,7 @@ class IngestStream:
     def _saved(self, spark: SparkSession, path: str, schema: str, step: int) -> DataFrame:
         """What the last step before ``step`` saved; only that step's folder is read."""
         for earlier in (step - 1, step - 2):
-            if _exists(spark, f"{path}/batch_id={earlier}"):
+            if exists(spark, f"{path}/batch_id={earlier}"):
                 return spark.read.schema(schema).parquet(f"{path}/batch_id={earlier}")
         return spark.createDataFrame([], schema)
 
@@ -230,18 +216,18 @@ class IngestStream:
         parsed = parse_lines(offsets.unread_records(batch, read_before)).persist()
         try:
             bad = quarantined(parsed).select(*RECORD_KEY, "arrival", "msg_key", "line", "error")
-            _write_batch(bad, self.layout.quarantine, step, [])
+            write_batch(bad, self.layout.quarantine, step, [])
             readings = with_catalog(usable(parsed).select(*READING_COLUMNS), self.catalog)
-            _write_batch(readings.select(HELD_COLUMNS), self.layout.held, step, [])
+            write_batch(readings.select(HELD_COLUMNS), self.layout.held, step, [])
             intervals = read_before.unionByName(offsets.read_intervals(parsed))
-            _write_batch(offsets.join_intervals(intervals).coalesce(1), self.layout.offsets, step, [])
+            write_batch(offsets.join_intervals(intervals).coalesce(1), self.layout.offsets, step, [])
         finally:
             parsed.unpersist()
         self._release(spark, step, ended=False)
 
     def finish(self, spark: SparkSession) -> None:
         """Release the readings still held, after the last batch of an input that has ended."""
-        if _exists(spark, self.layout.released):
+        if exists(spark, self.layout.released):
             steps = spark.read.schema(RELEASED_SCHEMA + ", batch_id bigint").parquet(self.layout.released)
             last = steps.agg(F.max("batch_id")).first()[0]
             if last % 2 == 0:
@@ -265,13 +251,13 @@ class IngestStream:
             self._store(spark, waiting, step)
             until, held_from = max(newest, default=until), step + 1
         elif until is None:
-            _write_batch(self._saved(spark, self.layout.progress, PROGRESS_SCHEMA, step), self.layout.progress, step, [])
+            write_batch(self._saved(spark, self.layout.progress, PROGRESS_SCHEMA, step), self.layout.progress, step, [])
         else:
             self._store(spark, waiting.filter(arrived < until), step)
             left = waiting.filter(arrived >= until).agg(F.min("batch_id")).first()[0]
             held_from = step + 2 if left is None else left
         released = spark.createDataFrame([(until, oldest, held_from)], RELEASED_SCHEMA)
-        _write_batch(released.coalesce(1), self.layout.released, step, [])
+        write_batch(released.coalesce(1), self.layout.released, step, [])
 
     def _store(self, spark: SparkSession, readings: DataFrame, step: int) -> None:
         """Flag readings, which follow all stored ones in arrival, and write them and the days they close."""
@@ -291,9 +277,9 @@ class IngestStream:
         )
         try:
             with_day = classified.withColumn("day", F.to_date("day_end"))
-            _write_batch(with_day, self.layout.raw, step, ["day"])
+            write_batch(with_day, self.layout.raw, step, ["day"])
             if LATE in self.side_tables:
-                _write_batch(with_day.filter(_in_late_table()), self.layout.late, step, ["day"])
+                write_batch(with_day.filter(_in_late_table()), self.layout.late, step, ["day"])
             progress = (
                 closing.groupBy("family")
                 .agg(F.max("max_ts").alias("batch_max_ts"))
@@ -306,7 +292,7 @@ class IngestStream:
                     self._write_log(spark, classified, metrics, step)
                 if COUNTS in self.side_tables:
                     self._write_counts(classified, metrics, step)
-            _write_batch(progress.select("family", "max_ts").coalesce(1), self.layout.progress, step, [])
+            write_batch(progress.select("family", "max_ts").coalesce(1), self.layout.progress, step, [])
         finally:
             classified.unpersist()
             closing.unpersist()
@@ -317,7 +303,7 @@ class IngestStream:
             F.count(F.lit(1)).alias(RAW), F.count_if(_in_late_table()).alias(LATE)
         ).select(F.expr(f"stack(2, '{RAW}', {RAW}, '{LATE}', {LATE}) AS (store, records)"))
         closed = metrics.agg(F.count(F.lit(1)).alias("records")).select(F.lit(AGGREGATED).alias("store"), "records")
-        _write_batch(readings.unionByName(closed), self.layout.counts, batch_id, [])
+        write_batch(readings.unionByName(closed), self.layout.counts, batch_id, [])
 
     def _closing_days(self, progress: DataFrame, classified: DataFrame) -> DataFrame:
         """Days each family closes in this batch: ``family``, ``day_end``.
@@ -375,12 +361,12 @@ class IngestStream:
                 )
             else:
                 metrics = spark.createDataFrame([], METRICS_SCHEMA)
-            _write_batch(metrics, self.layout.aggregated, batch_id, [])
+            write_batch(metrics, self.layout.aggregated, batch_id, [])
             if days:
                 stats.unpersist()
         finally:
             closing_days.unpersist()
-        if not _exists(spark, self.layout.aggregated):
+        if not exists(spark, self.layout.aggregated):
             return spark.createDataFrame([], METRICS_SCHEMA)
         written = spark.read.schema(METRICS_SCHEMA + ", batch_id bigint").parquet(self.layout.aggregated)
         return written.filter(F.col("batch_id") == batch_id).drop("batch_id")
@@ -400,7 +386,7 @@ class IngestStream:
         )
         days = [r["day"] for r in readings.select("day").distinct().collect()]
         earlier = spark.createDataFrame([], "store string, row_key string, prior long")
-        if days and _exists(spark, self.layout.log):
+        if days and exists(spark, self.layout.log):
             earlier = (
                 spark.read.schema(LOG_SCHEMA)
                 .parquet(self.layout.log)
@@ -425,7 +411,7 @@ class IngestStream:
             F.lit(batch_arrival).cast("timestamp").alias("arrival"),
             F.to_date("day_end").alias("day"),
         )
-        _write_batch(versioned.unionByName(closed), self.layout.log, batch_id, ["store", "day"])
+        write_batch(versioned.unionByName(closed), self.layout.log, batch_id, ["store", "day"])
 
     # Running the stream -----------------------------------------------------------------
 
@@ -452,7 +438,7 @@ def stored_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 def aggregated_output(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Everything the continuous job has written to the aggregated table."""
-    if not _exists(spark, layout.aggregated):
+    if not exists(spark, layout.aggregated):
         return spark.createDataFrame([], METRICS_SCHEMA)
     return spark.read.schema(METRICS_SCHEMA + ", batch_id bigint").parquet(layout.aggregated).select(
         *daily.METRIC_COLUMNS

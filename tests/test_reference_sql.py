@@ -60,6 +60,8 @@ PAIRS = [
     (jobs.restated_days, sql.RESTATED_DAYS_SQL),
     (jobs.site_profiles, sql.SITE_PROFILES_SQL),
     (jobs.merged_store, sql.MERGED_STORE_SQL),
+    (jobs.polled_feeds, sql.POLLED_FEEDS_SQL),
+    (jobs.nightly_changes, sql.NIGHTLY_CHANGES_SQL),
 ]
 
 
