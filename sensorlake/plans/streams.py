@@ -16,12 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import daily
-from sensorlake.operators.feeds import feed_message
-from sensorlake.operators.parse import encode_line
 from sensorlake.session import ensure_session, work_dir
 from sensorlake.sources import read_table, table_path
 from sensorlake.streaming import windows
-from sensorlake.streaming.feed import feed_stream
+from sensorlake.streaming.feed import FeedSender, feed_stream
 from sensorlake.streaming.ingest import (
     LOG_SCHEMA,
     METRICS_SCHEMA,
@@ -31,6 +29,7 @@ from sensorlake.streaming.ingest import (
     StreamLayout,
     aggregated_output,
 )
+from sensorlake.streaming.sinks import topic_records
 from sensorlake.streaming.sources import file_stream
 
 
@@ -104,27 +103,18 @@ def continuous_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def continuous_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same deliveries as the JSON messages that dashboard clients receive, in one folder per route."""
+    """The same deliveries as the JSON messages that dashboard clients receive, in one folder of texts per route."""
     layout = run_ingest(spark, tables_dir)
-    path = layout.table("feed_messages")
-    messages = _feed_rows(spark, tables_dir, layout).select("route", "row_key", "version", feed_message())
-    windows.run_to_end(messages, path, layout.checkpoint("feed_messages"), "route")
-    sent = spark.read.schema("row_key string, version bigint, message string, route string").parquet(path)
-    return sent.select("route", "row_key", "version", "message")
+    sender = FeedSender(layout, read_table(spark, tables_dir, "feed_routes"), read_table(spark, tables_dir, "meter_catalog"))
+    for query in sender.launch(spark, keep_looking=False):
+        query.awaitTermination()
+    return sender.sent(spark)
 
 
 def published_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows as keyless text records of the topics raw, aggregated and late, in one folder per topic."""
     layout = run_ingest(spark, tables_dir)
     path = layout.table("published")
-    records = spark.readStream.schema(LOG_SCHEMA).parquet(layout.log).select(
-        F.col("store").alias("out_topic"),
-        F.lit(None).cast("string").alias("out_key"),
-        encode_line(F.col("sensor"), F.col("ts"), F.col("value")).alias("out_line"),
-        F.col("sensor").alias("name"),
-        "ts",
-        "value",
-    )
-    windows.run_to_end(records, path, layout.checkpoint("published"), "out_topic")
+    windows.run_to_end(topic_records(spark, layout), path, layout.checkpoint("published"), "out_topic")
     sent = spark.read.schema("out_key string, out_line string, name string, ts timestamp, value double, out_topic string").parquet(path)
     return sent.select("out_topic", "out_key", "out_line", "name", "ts", "value")
