@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import day_end
 from sensorlake.operators.records import arrival_position, position_arrival
-from sensorlake.session import small_side
+from sensorlake.session import materialize_small, small_side
 
 DEFAULT_DELAY_DAYS = 2
 SECONDS_PER_DAY = 86_400
@@ -91,33 +91,27 @@ def is_day_closed(day: str, family_max_ts: str, delay_days: int = DEFAULT_DELAY_
 
 
 def closed_days(
-    readings: DataFrame, closing: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS
+    readings: DataFrame, records: DataFrame, closing: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS
 ) -> DataFrame:
     """Per family and day with readings: how many, and which record closed it.
 
-    ``readings`` are distinct catalogued readings with ``family``,
-    ``day_end``, ``ts``, ``arrival`` and their global ``seq``.  The closing
-    record is the reading of the family with the least ``seq`` among those
-    at the day's close position and at least ``delay + 1 minute`` past it.
+    ``readings`` are distinct catalogued readings, ``records`` all distinct
+    records, each with their arrival columns.  ``close_seq`` is the rank in
+    arrival order of the reading that closed the day: the first of the family at the
+    day's close position and at least ``delay + 1 minute`` past it.
     """
-    counts = readings.groupBy("family", "day_end").agg(F.count(F.lit(1)).alias("readings"))
-    candidates = readings.select(
-        "family",
-        arrival_position().alias("close_position"),
-        F.col("ts").alias("close_ts"),
-        "seq",
-        F.col("arrival").alias("close_arrival"),
-    )
+    counts = readings.groupBy("family", day_end("ts").alias("day_end")).agg(F.count(F.lit(1)).alias("readings"))
+    closed = small_side(closing.select("family", "day_end", "close_position").filter(F.col("close_position").isNotNull()))
     open_until = F.expr(f"INTERVAL {delay_days} DAYS 1 MINUTES")
     closers = (
-        closing.select("family", "day_end", "close_position")
-        .filter(F.col("close_position").isNotNull())
-        .join(candidates, ["family", "close_position"])
+        readings.select("family", arrival_position().alias("close_position"), F.col("ts").alias("close_ts"), "topic", "arrival")
+        .join(closed, ["family", "close_position"])
         .filter(F.col("close_ts") >= F.col("day_end") + open_until)
-        .groupBy("family", "day_end")
-        .agg(F.min_by("close_arrival", "seq").alias("close_arrival"), F.min("seq").alias("close_seq"))
+        .groupBy("family", "day_end", "close_position")
+        .agg(F.min("topic").alias("close_topic"), F.min("arrival").alias("close_arrival"))
     )
-    return counts.join(closers, ["family", "day_end"], "left").select(
+    ranked = arrival_ranks(records, materialize_small(closers))
+    return counts.join(ranked, ["family", "day_end"], "left").select(
         "family",
         "day_end",
         "readings",
@@ -127,6 +121,25 @@ def closed_days(
     )
 
 
+def arrival_ranks(records: DataFrame, closers: DataFrame) -> DataFrame:
+    """Add ``close_seq``, the rank in arrival order of each day's closing record among ``records``.
+
+    Only the few closing records are ranked: the records of all earlier hours are
+    counted by hour, and those of its own hour one by one.
+    """
+    hour = F.date_trunc("hour", "arrival")
+    hours = records.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    upto = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = hours.select("hour", F.coalesce(F.sum("n").over(upto), F.lit(0)).alias("earlier"))
+    closers = closers.withColumn("hour", F.date_trunc("hour", "close_arrival"))
+    same_hour = records.select(hour.alias("hour"), arrival_position().alias("position"), "topic").join(closers, "hour")
+    before = (F.col("position") < F.col("close_position")) | (
+        (F.col("position") == F.col("close_position")) & (F.col("topic") <= F.col("close_topic"))
+    )
+    ranks = same_hour.filter(before).groupBy("family", "day_end", "close_arrival", "hour").agg(F.count(F.lit(1)).alias("own"))
+    return ranks.join(small_side(earlier), "hour").select("family", "day_end", "close_arrival", (F.col("earlier") + F.col("own")).alias("close_seq"))
+
+
 def late_summary(classified: DataFrame) -> DataFrame:
     """Accepted and rejected readings per family and day."""
     late = F.col("is_late")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.session import stage_table
+
 RECORD_KEY = ["topic", "partition_id", "record_offset"]
 ARRIVAL_ORDER = ["arrival", "partition_id", "record_offset", "topic"]
 
@@ -25,49 +27,32 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def with_arrival_seq(records: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+# Row numbers within a task take the lower bits of Spark's increasing ids.
+ROW_BITS = 33
+
+
+def with_arrival_seq(records: DataFrame) -> DataFrame:
     """Add ``seq``: the 1-based rank of each record in arrival order.
 
-    The rank is unique and gap-free over the whole input without moving all
-    rows to one task.  Records are bucketed by arrival time; each bucket is
-    ranked on its own, and bucket offsets come from a two-level prefix sum
-    over the per-bucket counts (by hour, then by bucket within the hour), so
-    no step sees more than one bucket's rows or one hour's bucket counts.
-    Input rows must already be distinct records.
+    Records are dealt to tasks by ranges of their arrival order, sorted there
+    and written once with their row number; the rows of earlier ranges are then
+    added to it.  Ranges split evenly whatever the arrival times, so records that
+    all arrived at once are spread like any others.  Input rows must already be
+    distinct records.
     """
-    bucket_us = bucket_seconds * 1_000_000
-    df = records.withColumn("_bucket", F.floor(F.unix_micros("arrival") / F.lit(bucket_us)))
-    ranked = df.withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy("_bucket").orderBy(*ARRIVAL_ORDER)),
-    )
-    counts = (
-        ranked.groupBy("_bucket")
-        .agg(F.max("_rank").alias("_n"))
-        .withColumn("_hour", F.floor(F.col("_bucket") * F.lit(bucket_seconds) / F.lit(3600)))
-    )
-    hours = counts.groupBy("_hour").agg(F.sum("_n").alias("_hour_n"))
-    hour_offsets = hours.select(
-        "_hour",
-        (
-            F.sum("_hour_n").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, 0))
-            - F.col("_hour_n")
-        ).alias("_hour_offset"),
-    )
-    bucket_offsets = counts.join(hour_offsets, "_hour").select(
-        "_bucket",
-        (
-            F.col("_hour_offset")
-            + F.sum("_n").over(
-                Window.partitionBy("_hour").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-            )
-            - F.col("_n")
-        ).alias("_offset"),
-    )
+    in_order = records.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+    placed = stage_table(in_order.withColumn("_place", F.monotonically_increasing_id()), "arrivals")
+    task = F.shiftright("_place", ROW_BITS)
+    row = F.col("_place").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    # One row per task that wrote records.
+    tasks = placed.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    before = tasks.select("_task", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     return (
-        ranked.join(bucket_offsets, "_bucket")
-        .withColumn("seq", (F.col("_offset") + F.col("_rank")).cast("long"))
-        .drop("_bucket", "_rank", "_offset")
+        placed.withColumn("_task", task)
+        .join(F.broadcast(before), "_task")
+        .withColumn("seq", F.col("_before") + row + 1)
+        .drop("_task", "_place", "_before")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import cells, daily, feeds, lateness, migration, polls, routing, silences, sites, storage
 from sensorlake.operators.parse import encode_line, storage_fields
 from sensorlake.plans.readings import ReadingsJob
-from sensorlake.session import ensure_session, work_dir
+from sensorlake.session import ensure_session, small_side, work_dir
 from sensorlake.sources import read_table
 
 KEY = ["topic", "partition_id", "record_offset"]
@@ -272,7 +272,8 @@ def merged_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four newest versions of each key of the older store and the new tables together."""
     job = readings_job(spark, tables_dir)
     metrics = job.report_closed().join(routing.catalog_side(job.catalog, ["sensor", "family"]), "sensor")
-    new = migration.new_versions(storage.raw_rows(job.classified), storage.late_rows(job.classified), metrics, job.closed_days())
+    closings = small_side(lateness.close_arrivals(job.closing))
+    new = migration.new_versions(storage.raw_rows(job.classified), storage.late_rows(job.classified), metrics, closings)
     return migration.merge_versions(migration.old_versions(read_table(spark, tables_dir, "store_cells")), new)
 
 

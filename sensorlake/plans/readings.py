@@ -13,7 +13,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions import day_end
 from sensorlake.operators import daily, lateness, storage
 from sensorlake.operators.parse import parse_lines, quarantined, reading_part, usable
 from sensorlake.operators.records import RECORD_KEY, distinct_records, with_arrival_seq
@@ -121,8 +120,7 @@ class ReadingsJob:
         return lateness.family_progress(self.closing)
 
     def closed_days(self) -> DataFrame:
-        readings = with_catalog(usable(self.parsed_with_seq), self.catalog).withColumn("day_end", day_end("ts"))
-        return lateness.closed_days(readings, self.closing, self.delay_days)
+        return lateness.closed_days(self.catalogued, self.parsed, self.closing, self.delay_days)
 
     def late_summary(self) -> DataFrame:
         return lateness.late_summary(self.classified)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import data_dir
+from sensorlake.operators.records import with_arrival_seq
 from sensorlake.plans import jobs
+from sensorlake.sources import WIRE_MESSAGES_SCHEMA
 
 
 def _plan(df, capsys) -> str:
@@ -46,6 +51,19 @@ def test_error_filter_reaches_the_scan(job, capsys):
 
 def test_arrival_rank_has_no_unpartitioned_window_over_rows(job, capsys):
     plan = _plan(job.parsed_with_seq, capsys)
-    # The only window without partition keys runs over per-hour counts.
-    assert "Window [row_number()" in plan or "row_number()" in plan
+    # The only window without partition keys runs over the row counts of tasks.
+    assert "row_number()" not in plan
     assert plan.count("SinglePartition") <= 1
+
+
+def test_records_that_arrived_at_once_are_ranked_in_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = [("energy", p, o, dt.datetime(2020, 1, 1), None, None) for p in range(4) for o in range(1000)]
+        ranked = with_arrival_seq(spark.createDataFrame(rows, WIRE_MESSAGES_SCHEMA).repartition(3))
+        # Each task wrote a file of its own.
+        assert len(ranked.inputFiles()) == 8
+        assert [(r.partition_id, r.record_offset) for r in ranked.orderBy("seq").collect()] == [r[1:3] for r in rows]
+        assert ranked.agg(F.min("seq"), F.max("seq")).first()[:] == (1, 4000)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
