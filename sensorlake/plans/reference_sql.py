@@ -552,3 +552,18 @@ SELECT CAST(visit AS INT) AS night, store, row_key, CASE WHEN known IS NULL THEN
 FROM (SELECT *, lag(value) OVER by_key AS old_value, lag(visit) OVER by_key AS known FROM nightly
       WINDOW by_key AS (PARTITION BY store, row_key ORDER BY visit))
 WHERE known IS NULL OR value IS DISTINCT FROM old_value"""
+
+OWN_AGGREGATES_SQL = f"""WITH {METRICS_CTE}, {_CLOSED_REPORT},
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor, day_end ORDER BY value) AS place, count(*) OVER (PARTITION BY sensor, day_end) AS n
+  FROM accepted WHERE family IN ('temperature', 'energy') AND kind <> 'cumulative'
+),
+own AS (
+  SELECT sensor, day_end, CASE WHEN family = 'energy' THEN median(value)
+    ELSE avg(value) FILTER (place > n // 10 AND place <= n - n // 10) END AS value
+  FROM ordered GROUP BY sensor, day_end, family
+)
+SELECT r.metric, r.sensor, r.label, r.day_end, CASE WHEN r.metric = 'AggDay' THEN coalesce(o.value, r.value) ELSE r.value END AS value
+FROM closed_report r JOIN meter_catalog c ON c.sensor = r.sensor
+LEFT JOIN own o ON o.sensor = r.sensor AND o.day_end = r.day_end
+WHERE NOT (r.metric = 'AggDayRest' AND c.family = 'energy')"""

@@ -10,12 +10,13 @@ a processing-time trigger instead (see ``sensorlake.streaming``).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import daily
+from sensorlake.operators.aggregates import Median, Total, TrimmedMean, metrics_with
 from sensorlake.session import ensure_session, work_dir
 from sensorlake.sources import read_table, table_path
 from sensorlake.streaming import windows
@@ -33,11 +34,19 @@ from sensorlake.streaming.sinks import topic_records
 from sensorlake.streaming.sources import file_stream
 
 
-def run_ingest(spark: SparkSession, tables_dir: str, side_tables: Collection[str] = SIDE_TABLES) -> StreamLayout:
+OWN_AGGREGATES = {"temperature": TrimmedMean(), "energy": Median(), "water": Total(), "motion": Total()}
+
+
+def run_ingest(
+    spark: SparkSession,
+    tables_dir: str,
+    side_tables: Collection[str] = SIDE_TABLES,
+    metrics: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamLayout:
     """Run the continuous job over the broker records of ``tables_dir`` to their end."""
     ensure_session(spark)
     layout = StreamLayout(f"{work_dir(spark)}/streams/{uuid.uuid4().hex}")
-    job = IngestStream(read_table(spark, tables_dir, "meter_catalog"), layout, side_tables=side_tables)
+    job = IngestStream(read_table(spark, tables_dir, "meter_catalog"), layout, side_tables=side_tables, metrics=metrics)
     # A file stream takes patterns; this one matches the table's own path only.
     job.run(file_stream(spark, table_path(tables_dir, "wire_messages")[:-1] + "[t]"))
     return layout
@@ -48,6 +57,12 @@ def continuous_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregated_output(spark, run_ingest(spark, tables_dir, side_tables=("late", "aggregated")))
 
 
+def own_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continuous job with a trimmed mean of temperatures and the median of energy readings."""
+    layout = run_ingest(spark, tables_dir, ("aggregated",), lambda accepted: metrics_with(accepted, OWN_AGGREGATES))
+    return aggregated_output(spark, layout)
+
+
 def _families(spark: SparkSession, tables_dir: str) -> list[str]:
     # One query per family: the list is as long as the catalog's families.
     cat = read_table(spark, tables_dir, "meter_catalog")

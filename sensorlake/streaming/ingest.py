@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -171,7 +171,8 @@ class IngestStream:
     judged when they come.  For as long after the first arrival, nothing is
     released, since partitions may still show up.  ``side_tables`` names the tables to
     write besides the raw and quarantine tables; the log and the counts need the
-    aggregated table.
+    aggregated table.  ``metrics`` turns the accepted readings of some days into their
+    metrics, if other ones than the standard are wanted (see ``aggregates``).
     """
 
     def __init__(
@@ -182,6 +183,7 @@ class IngestStream:
         delay_days: int = lateness.DEFAULT_DELAY_DAYS,
         longest_lag: dt.timedelta = dt.timedelta(days=1),
         side_tables: Collection[str] = SIDE_TABLES,
+        metrics: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.catalog = catalog
         self.layout = layout
@@ -189,6 +191,7 @@ class IngestStream:
         self.delay_days = delay_days
         self.longest_lag = longest_lag
         self.side_tables = side_tables
+        self.metrics = metrics
 
     # State saved by earlier steps --------------------------------------------
 
@@ -351,8 +354,8 @@ class IngestStream:
             if days:
                 accepted = self._accepted_log(spark, days, batch_id).select(*RAW_COLUMNS)
                 # One row per sensor and day: kept for the metric branches to share.
-                stats = daily.daily_stats(accepted).persist()
-                metrics = daily.drop_warmup(daily.all_metrics(stats), self.start)
+                stats = (self.metrics or daily.daily_stats)(accepted).persist()
+                metrics = daily.drop_warmup(stats if self.metrics else daily.all_metrics(stats), self.start)
                 sensor_family = small_side(self.catalog.select("sensor", "family"))
                 metrics = (
                     metrics.join(sensor_family, "sensor")
