@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.feeds import START_CURSOR, carries, with_local_name
 from sensorlake.session import stage_table
-from sensorlake.sources.published import SavedRuns
+from sensorlake.sources.published import PartedTable, SavedRuns
 
 DELIVERIES_SCHEMA = "route string, row_key string, poll int, measurement string, ts timestamp, value double"
 CURSORS_SCHEMA = "route string, cursor string"
 VISITS_SCHEMA = "visits int, last string"
 CHANGES_SCHEMA = "night int, store string, row_key string, change string, old_value double, new_value double"
 VIEW_SCHEMA = "store string, day date, row_key string, value double"
-PARTS_SCHEMA = "part string, run int"
 
 # A last visit that sees everything written.
 LATER = "9999-01-01 00:00:00"
@@ -124,19 +123,11 @@ class LatestView:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.runs = spark, SavedRuns(spark, folder)
-
-    def parts(self) -> dict[str, int]:
-        """The run that last wrote each part."""
-        return {r.part: r.run for r in self.runs.read("parts", PARTS_SCHEMA, self.runs.numbers()[-1:]).collect()}
-
-    def _read(self, parts: dict[str, int]) -> DataFrame:
-        folders = [self.runs.path(run, f"view/part={part}") for part, run in parts.items()]
-        return self.spark.read.schema(VIEW_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], VIEW_SCHEMA)
+        self.spark, self.runs = spark, PartedTable(spark, folder, VIEW_SCHEMA)
 
     def rows(self) -> DataFrame:
         """The view as of the last night: ``store``, ``day``, ``row_key``, ``value``."""
-        return self._read(self.parts())
+        return self.runs.rows()
 
     def changes(self) -> DataFrame:
         """All changes so far, by night."""
@@ -144,7 +135,7 @@ class LatestView:
 
     def update(self, versions: DataFrame, nights: Sequence[str]) -> None:
         """Take in what was written up to each of ``nights``; those up to the last one are skipped."""
-        visits, parts = Visits(self.runs, nights), self.parts()
+        visits = Visits(self.runs, nights)
         if not visits.times:
             return
         part = F.concat_ws("_", "store", "day")
@@ -152,7 +143,7 @@ class LatestView:
         new = stage_table(values, "nightly")
         # One row per store and day, whatever the number of rows.
         touched = [r.part for r in new.select(part.alias("part")).distinct().collect()]
-        before = self._read({p: parts[p] for p in touched if p in parts}).withColumn("visit", F.lit(visits.first - 1))
+        before = self.runs.rows(touched).withColumn("visit", F.lit(visits.first - 1))
         rows = before.unionByName(new)
         in_order = Window.partitionBy("store", "row_key").orderBy("visit")
         old, known = F.lag("value").over(in_order).alias("old_value"), F.lag("visit").over(in_order).isNotNull().alias("known")
@@ -163,8 +154,4 @@ class LatestView:
             .select(F.col("visit").alias("night"), "store", "row_key", "change", "old_value", "new_value")
         )
         latest = rows.groupBy("store", "day", "row_key").agg(F.max_by("value", "visit").alias("value")).withColumn("part", part)
-        run = max(self.runs.numbers(), default=0) + 1
-        moved = self.spark.createDataFrame(list((parts | dict.fromkeys(touched, run)).items()), PARTS_SCHEMA)
-        # Rebalancing gathers each part in few files and splits large ones.
-        view = (latest.hint("rebalance", F.col("part")), ["part"])
-        self.runs.save({"changes": (changes, []), "view": view, "parts": (moved, []), "visits": (visits.saved(self.spark), [])})
+        self.runs.replace(latest, touched, {"changes": (changes, []), "visits": (visits.saved(self.spark), [])})

@@ -9,6 +9,7 @@ a processing-time trigger instead (see ``sensorlake.streaming``).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable, Collection
 
@@ -20,6 +21,7 @@ from sensorlake.operators.aggregates import Median, Total, TrimmedMean, metrics_
 from sensorlake.session import ensure_session, work_dir
 from sensorlake.sources import read_table, table_path
 from sensorlake.streaming import windows
+from sensorlake.streaming.compaction import CompactLog, compaction_report
 from sensorlake.streaming.feed import FeedSender, feed_stream
 from sensorlake.streaming.ingest import (
     LOG_SCHEMA,
@@ -63,6 +65,24 @@ def own_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregated_output(spark, layout)
 
 
+def compacted_log(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
+    """Files and rows per store and day, after compacting a log that was written in several batches."""
+    ensure_session(spark)
+    layout = StreamLayout(f"{work_dir(spark)}/streams/{uuid.uuid4().hex}")
+    job = IngestStream(read_table(spark, tables_dir, "meter_catalog"), layout, longest_lag=dt.timedelta(hours=1))
+    records = read_table(spark, tables_dir, "wire_messages").withColumn("_at", F.unix_micros("arrival"))
+    cuts = records.approxQuantile("_at", [i / batches for i in range(1, batches)], 0.01)
+    batch = sum(((F.col("_at") >= int(cut)).cast("int") for cut in cuts), F.lit(0))
+    for number in range(batches):
+        job.process(records.filter(batch == number).drop("_at"), number)
+        if number == batches // 2:
+            CompactLog(spark, layout).compact()
+    job.finish(spark)
+    log = CompactLog(spark, layout)
+    log.compact()
+    return compaction_report(spark.read.schema(LOG_SCHEMA).parquet(layout.log), log.rows())
+
+
 def _families(spark: SparkSession, tables_dir: str) -> list[str]:
     # One query per family: the list is as long as the catalog's families.
     cat = read_table(spark, tables_dir, "meter_catalog")

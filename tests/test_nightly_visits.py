@@ -45,9 +45,9 @@ def test_the_view_is_updated_in_the_parts_a_night_touches(spark, versions, tmp_p
     untouched = []
     for times in PARTS:
         view = LatestView(spark, str(tmp_path / "parts"))
-        before = view.parts()
+        before = view.runs.parts()
         view.update(versions, times)
-        after = view.parts()
+        after = view.runs.parts()
         untouched.append(sum(after[p] == run for p, run in before.items()))
     assert rows(view.changes()) == rows(once.changes())
     assert rows(view.rows()) == rows(once.rows())
