@@ -22,7 +22,7 @@ from sensorlake.llm.pattern_packing import pack_whole
 from sensorlake.llm.quality import score_quality
 from sensorlake.llm.sharding import shard_documents
 from sensorlake.llm.source_divergence import audit_sources
-from sensorlake.llm.token_counts import count_tokens, word_pieces
+from sensorlake.llm.token_counts import BLANK, count_tokens, word_pieces
 from sensorlake.llm.toxicity import score_toxicity
 from sensorlake.llm.vector_search import search_nearest
 
@@ -44,7 +44,7 @@ def tokenizer_file(name: str) -> str:
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length of each document in word-piece tokens, to plan training budgets."""
-    return count_tokens(read(spark, tables_dir, "documents"), word_pieces(tokenizer_file(PIECES)))
+    return count_tokens(read(spark, tables_dir, "documents"), word_pieces(tokenizer_file(PIECES)), BLANK)
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

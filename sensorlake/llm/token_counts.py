@@ -13,29 +13,31 @@ from sensorlake.llm.words import Remembered
 
 # Runs of letters, digits and underscores, and runs of other visible characters.
 WORD = re.compile(r"\w+|[^\w\s]+")
+# Marks of pieces that continue a word: the usual one, and one that no piece can begin with.
 CONTINUED = "##"
+BLANK = " "
 
 
 class LongestMatch(Remembered):
     """Number of pieces of a word under greedy longest match, in linear time.
 
-    The vocabulary is a trie; pieces inside a word hang below the node of the
-    prefix ``##``.  Where a word cannot go on from a node, the longest piece on
-    the way there is done: the node's failure link leads to the node that spells
-    what was read after that piece, or after several, and the node knows how
-    many pieces were popped.  No character is read twice and no piece is built.
+    The vocabulary is a trie; pieces inside a word, which begin with ``mark``,
+    hang below a node of their own.  Where a word cannot go on from a node, the
+    longest piece on the way there is done: the node's failure link leads to the
+    node that spells what was read after that piece, or after several, and the
+    node knows how many pieces were popped.  No character is read twice and no piece is built.
     A word that no pieces spell has no count: as a whole it is one unknown token.
 
     As a dict it remembers the counts of words, 0 for unknown ones.
     """
 
-    def __init__(self, vocabulary: Iterable[str]):
+    def __init__(self, vocabulary: Iterable[str], mark: str = CONTINUED):
         super().__init__()
         self.next: list[dict[str, int]] = [{}, {}]
         self.inside = 1
         is_piece = [False, False]
         for piece in vocabulary:
-            node, rest = (1, piece[2:]) if piece.startswith(CONTINUED) and piece != CONTINUED else (0, piece)
+            node, rest = (1, piece[len(mark) :]) if piece.startswith(mark) and piece != mark else (0, piece)
             for char in rest:
                 if char not in self.next[node]:
                     self.next[node][char] = len(self.next)
@@ -81,26 +83,28 @@ def word_pieces(model_file: str) -> list[str]:
     """A word-piece vocabulary from a SentencePiece model.
 
     Pieces that the model starts words with stand for beginnings of words, the
-    others, with ``##``, for what follows.  Control and byte pieces are left out.
+    others, marked by a blank, for what follows.  Control and byte pieces are left out.
     """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
     pieces = (model.id_to_piece(i) for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return [p[1:] if p[0] == "\u2581" else CONTINUED + p for p in pieces if p != "\u2581"]
+    return [p[1:] if p[0] == "\u2581" else BLANK + p for p in pieces if p != "\u2581"]
 
 
-def count_tokens(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: list[str], mark: str = CONTINUED) -> DataFrame:
     """Words, word-piece tokens and unknown words of every document.
 
-    A word that the vocabulary cannot spell counts as one token.  Null and
-    empty texts have none.  Each row counts by itself, whatever its id; columns
-    other than doc_id and text are ignored.
+    Pieces that continue a word begin with ``mark``.  A word that the vocabulary
+    cannot spell counts as one token.  Null and empty texts have none, very long
+    ones are counted whole, and an empty table gives an empty one.  Each row
+    counts by itself, whatever its id; columns other than doc_id and text are
+    ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = LongestMatch(shared.value)
+        known = LongestMatch(shared.value, mark)
         for batch in batches:
             words, tokens, unknown = [], [], []
             for text in batch.column("text").to_pylist():

@@ -4,7 +4,7 @@ import random
 
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from sensorlake.llm.token_counts import LongestMatch, count_tokens
+from sensorlake.llm.token_counts import BLANK, LongestMatch, count_tokens
 
 PIECES = ["a", "ab", "abc", "##b", "##c", "##cd", "##cda", "##d", "##da", "##abcd", "##e", "é", "##é", "un", "##aff", "##able", "!", "##!"]
 
@@ -32,5 +32,10 @@ def test_word_must_be_spelled_whole():
     assert [match[w] for w in ("a", "ab", "abb", "b", "ac", "")] == [1, 2, 3, 0, 0, 0]
 
 
+def test_pieces_of_number_signs_can_begin_words():
+    match = LongestMatch(["#", "##", "###", "a", " #", " b"], BLANK)
+    assert [match[w] for w in ("#", "##", "###", "####", "a##", "ab", "##b")] == [1, 1, 1, 2, 3, 2, 2]
+
+
 def test_empty_table(spark):
     assert count_tokens(spark.createDataFrame([], "doc_id long, text string"), PIECES).count() == 0
