@@ -41,29 +41,30 @@ class ByteTokenizer:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
     The file is one of the tokenizers library, with byte-level BPE whose ids
-    follow the order of the merges.  Names of special tokens are plain text.
+    follow the order of the merges.  Names of special tokens in a text are these tokens.
     """
 
     def __init__(self, path: str):
         self.path = path
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocabulary = content["model"]["vocab"]
+        self.special = [token["content"] for token in content["added_tokens"]]
         byte = bytes_of_signs()
         ranks = {bytes(byte[sign] for sign in token): token_id for token, token_id in vocabulary.items()}
         self.fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def patient(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_file(self.path)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return Tokenizer.from_file(self.path)
 
     def encode(self, text: str) -> bytes:
         try:
-            ids = self.fast.encode_to_numpy(text)
+            if not any(name in text for name in self.special):
+                return self.fast.encode_to_numpy(text).astype("<u4").tobytes()
         except ValueError:  # a million spaces in a row exhaust its pattern search
-            ids = np.array(self.patient.encode(text, add_special_tokens=False).ids)
-        return ids.astype("<u4").tobytes()
+            pass
+        return np.array(self.patient.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -66,7 +66,6 @@ def test_empty_table(spark):
 
 def test_ids_are_those_of_the_tokenizer_file():
     reference = Tokenizer.from_file(FILE)
-    reference.encode_special_tokens = True
     signs = ["a", "B", "é", "中", "😀", "\u200d", "\u0301", "٣", "½", "\n", "\r\n", " ", "  ", "\u00a0", "\x85", "\x1f", "\u2028", "'s", "'", ".", "<|endoftext|>", "\0"]
     rng = np.random.default_rng(5)
     texts = ["".join(rng.choice(signs, n)) for n in rng.integers(1, 15, 3000)] + ["x" + " " * 1_000_000 + "y"]
