@@ -15,6 +15,8 @@ from sensorlake.llm.words import slices, texts_of
 # sign is a kind of its own; capitals, digits and bytes beyond ASCII are one each
 # or a few.
 KINDS = 64
+# Texts whose terms are counted together; each has a count for every pair.
+TEXTS = 512
 _KIND = np.zeros(256, np.int64)
 _KIND[97:123] = np.arange(1, 27)
 _KIND[65:91] = 27
@@ -44,7 +46,7 @@ class NeighbourVote:
         if not len(labels):
             return
         batch = pa.record_batch({"text": pa.array(texts, pa.binary()).cast(pa.string())})
-        terms = np.concatenate([term_counts(part.column("text")) for part in slices([batch])])
+        terms = np.concatenate([term_counts(part.column("text")) for part in slices([batch], rows=TEXTS)])
         self.mean = terms.mean(0)
         terms -= self.mean
         # The main directions, by repeated multiplication of a few random ones.
@@ -81,7 +83,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_docs: int = 6000)
     model = docs.sparkSession.sparkContext.broadcast(NeighbourVote(*training_sample(docs, labels, "quality", training_docs)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, rows=TEXTS):
             scores = model.value.score(batch.column("text")).astype(float)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 

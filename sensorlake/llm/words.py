@@ -95,14 +95,16 @@ def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each part hold at most ``limit`` bytes, or one text."""
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES, rows: int = 1 << 31
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each part has at most ``rows`` texts of at most ``limit`` bytes together, or one text."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             done = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, done + limit, "right")))
+            to = min(at + rows, max(at + 1, int(np.searchsorted(ends, done + limit, "right"))))
             yield batch.slice(at, to - at)
             at = to
 

@@ -1,9 +1,13 @@
 """Toxicity and quality scores on labelled texts that the models have not seen."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
-from sensorlake.llm.quality import score_quality
+from sensorlake.llm.quality import TEXTS, NeighbourVote, score_quality
 from sensorlake.llm.toxicity import LONGEST_WORD, fit_insults, score_toxicity, words_of
+from sensorlake.llm.words import slices
 from tests.llm.corpus import ODD, labelled
 
 ROWS = labelled(400)
@@ -29,6 +33,17 @@ def test_no_documents_or_no_labels(spark, score):
     assert len({r.score for r in score(docs, none).collect()}) == 1
 
 
+def test_many_short_texts_take_little_memory():
+    model = NeighbourVote([r[1].encode() for r in ROWS], [r[3] for r in ROWS])
+    batch = pa.record_batch({"text": pa.array(["two words"] * 10_000)})
+    tracemalloc.start()
+    scores = [s for part in slices([batch], rows=TEXTS) for s in model.score(part.column("text"))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 10_000 and max(scores) - min(scores) < 1e-6
+    assert peak < 100e6
+
+
 def test_disguised_insults():
     # Made-up disguises of the made-up insults.
     model = fit_insults([r[1].encode() for r in ROWS], [r[2] for r in ROWS])
