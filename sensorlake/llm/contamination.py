@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.words import Separators, hash_words, slices
+from sensorlake.llm.words import Separators, hash_words, mix, slices
 from sensorlake.session import stage_table
 
 # Words are runs of 0-9, a-z (in either case) and all characters beyond ASCII.
@@ -19,6 +19,8 @@ ALPHANUMERIC = Separators(bytes(b for b in range(128) if not chr(b).isalnum()))
 ITEM_BYTES = 16 << 20
 # Text of the documents that one row of the index covers.
 INDEX_BYTES = 2 << 20
+# Places that are compared with an item's words at once.
+PROPOSALS = 1 << 20
 
 INDEX = "doc_ids array<long>, bounds binary, terms binary, term_ends binary, positions binary"
 SPANS = "array<struct<item_id:string,start:long,end:long,exact:boolean>>"
@@ -67,6 +69,12 @@ class Passages:
         #: The terms of each run; a short run repeats its last one.
         self.words = at[first[:, None] + place] if len(at) else np.zeros((0, size), np.int64)
         self.place = place
+        # Equal runs of an item occur in the same places, so one of them is enough.
+        key = mix(self.item.astype(np.uint64))
+        for k in range(size if len(at) else 0):
+            key = mix(key + self.words[:, k].astype(np.uint64))
+        distinct = np.unique(key, return_index=True)[1]
+        self.item, self.length, self.words, self.place = (x[distinct] for x in (self.item, self.length, self.words, self.place))
 
     def occurrences(self, terms: np.ndarray, ends: np.ndarray, positions: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
         """Run, first position and exactness of each occurrence, by intersecting postings.
@@ -85,24 +93,46 @@ class Passages:
         distance = np.take_along_axis(self.place[run], order, 1)
 
         begin = (ends - np.diff(ends, prepend=0))[at]
-        counts = count[by_rarity[:, 0]]
-        row = np.repeat(np.arange(len(run)), counts)
-        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        start = positions[begin[by_rarity[row, 0]] + nth] - distance[row, 0]
-        exact = np.ones(len(row), bool)
         # Postings of all terms as one sorted list of (term, position).
         span = np.int64(len(positions) + 1)
         postings = np.repeat(np.arange(len(terms)), np.diff(ends, prepend=0)) * span + positions
-        for k in range(1, self.words.shape[1]):
-            wanted = at[by_rarity[row, k]] * span + start + distance[row, k]
-            after = np.searchsorted(postings, wanted)
-            off = np.minimum(
-                np.abs(postings[np.minimum(after, len(postings) - 1)] - wanted),
-                np.abs(postings[np.maximum(after - 1, 0)] - wanted),
-            )
-            near = (off <= slop) & (start >= 0)
-            row, start, exact = row[near], start[near], (exact & (off == 0))[near]
-        return run[row], start, exact
+
+        def follow(part: slice) -> tuple[np.ndarray, ...]:
+            counts = count[by_rarity[part, 0]]
+            row = np.repeat(np.arange(len(run))[part], counts)
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            start = positions[begin[by_rarity[row, 0]] + nth] - distance[row, 0]
+            exact = np.ones(len(row), bool)
+            for k in range(1, self.words.shape[1]):
+                wanted = at[by_rarity[row, k]] * span + start + distance[row, k]
+                after = np.searchsorted(postings, wanted)
+                off = np.minimum(
+                    np.abs(postings[np.minimum(after, len(postings) - 1)] - wanted),
+                    np.abs(postings[np.maximum(after - 1, 0)] - wanted),
+                )
+                near = (off <= slop) & (start >= 0)
+                row, start, exact = row[near], start[near], (exact & (off == 0))[near]
+            return run[row], start, exact
+
+        # Runs of frequent words propose many places, so they are followed a block at a time.
+        proposed, blocks, done = np.cumsum(count[by_rarity[:, 0]]), [], 0
+        while done < len(run):
+            before = proposed[done - 1] if done else 0
+            to = max(done + 1, int(np.searchsorted(proposed, before + PROPOSALS, "right")))
+            blocks.append(follow(slice(done, to)))
+            done = to
+        return tuple(np.concatenate(part) for part in zip(*blocks, strict=True)) if blocks else follow(slice(0, 0))
+
+
+def joined_spans(doc: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray, exact: np.ndarray) -> Iterator[tuple]:
+    """Join overlapping passages of an item in a document; all passages of an item have the same length."""
+    order = np.lexsort((start, exact, item, doc))
+    doc, item, start, end, exact = (x[order] for x in (doc, item, start, end, exact))
+    apart = np.ones(len(doc), bool)
+    apart[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (exact[1:] != exact[:-1]) | (start[1:] > end[:-1])
+    first = np.flatnonzero(apart)
+    last = np.append(first[1:], len(doc))[: len(first)] - 1
+    return zip(*(x.tolist() for x in (doc[first], item[first], start[first], end[last], exact[first])), strict=True)
 
 
 def find_passages(index: DataFrame, items: DataFrame, size: int = 10, slop: int = 0) -> DataFrame:
@@ -116,7 +146,9 @@ def find_passages(index: DataFrame, items: DataFrame, size: int = 10, slop: int
 
     Returns a row for every document, also empty or null ones: doc_id, n_words,
     and the spans of words (start to end, end excluded) that belong to an item,
-    where overlapping passages of an item are one span.
+    where overlapping passages of an item are one span.  Rows that repeat an id,
+    or have none, are searched each by itself.  Columns other than the ids and
+    the text are ignored.
     """
     items = items.filter("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     turns = 1 + int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES
@@ -146,12 +178,8 @@ def _search(index: DataFrame, items: pa.Table, size: int, slop: int) -> DataFram
                 inside = (start >= 0) & (end <= bounds[np.minimum(doc + 1, len(bounds) - 1)])
                 doc, item, start, end, exact = (x[inside] for x in (doc, passages.item[run], start, end, exact))
                 spans: list[list[dict]] = [[] for _ in doc_ids]
-                for d, i, s, e, x in sorted(zip(*(v.tolist() for v in (doc, item, start - bounds[doc], end - bounds[doc], exact)), strict=True), key=lambda m: (m[0], m[1], m[4], m[2])):
-                    last = spans[d][-1] if spans[d] else None
-                    if last and last["item_id"] == item_ids[i] and last["exact"] == x and s <= last["end"]:
-                        last["end"] = max(last["end"], e)
-                    else:
-                        spans[d].append({"item_id": item_ids[i], "start": s, "end": e, "exact": x})
+                for d, i, s, e, x in joined_spans(doc, item, start - bounds[doc], end - bounds[doc], exact):
+                    spans[d].append({"item_id": item_ids[i], "start": s, "end": e, "exact": x})
                 kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("exact", pa.bool_())]))
                 keys = [pa.array(np.full(len(doc_ids), index_row, np.int64)), pa.array(np.arange(len(doc_ids)))]
                 columns = [*keys, pa.array(doc_ids, pa.int64()), pa.array(np.diff(bounds)), pa.array(spans, kind)]

@@ -2,9 +2,14 @@
 
 import random
 import re
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from sensorlake.llm import contamination
-from sensorlake.llm.contamination import contaminated_documents, find_passages, index_documents
+from sensorlake.llm.contamination import Passages, contaminated_documents, find_passages, index_documents
+from sensorlake.llm.words import hash_words
 
 
 def words(text):
@@ -43,6 +48,20 @@ def test_matches_plain_search(spark):
     assert sorted((tuple(r) for r in got.collect()), key=str) == expected(docs, [i for i in items if i[0] is not None])
 
 
+def test_repeated_words_take_little_memory():
+    # Tables of zeros look like this: a text of 1,000,000 equal words and an item of 60.
+    zero = hash_words(pa.array(["0"]), contamination.ALPHANUMERIC).hashes
+    n = 1_000_000
+    tracemalloc.start()
+    passages = Passages(["zeros", "others"], pa.array(["0 " * 60, "0 0 0 1 " * 20]), 10)
+    run, start, exact = passages.occurrences(zero, np.array([n]), np.arange(n), 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert exact.all() and not passages.item[run].any()
+    assert np.array_equal(np.sort(start), np.arange(n - 9))
+    assert peak < 300e6
+
+
 def test_passages_with_words_out_of_place(spark):
     item = "one two three four five six seven eight nine ten"
     docs = [(1, item), (2, item.replace("five", "so five")), (3, item.replace("five", "5")), (4, "one two three")]
