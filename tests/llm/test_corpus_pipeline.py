@@ -19,6 +19,14 @@ def test_what_is_predicted_toxic_goes(spark, tmp_path, monkeypatch):
     assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()} == fine == {1}
 
 
+def test_documents_left_with_blank_lines_go(spark):
+    line = "An invented line that stands in all of these texts."
+    texts = [f"{line}\n", f"{line}\n \t\n{line}", f"{line}\nmore", f"{line}\n", "\n", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
+    assert kept == {2: "more", 3: f"{line}\n", 4: "\n", 5: "", 6: kept[6]} and not kept[6]
+
+
 def test_stages_decide_one_after_the_other(spark, tmp_path):
     rows = labelled(300)
     clean = [r for r in rows if not r[2]]
