@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that others repeat; those left without text go."""
     kept = drop_repeated_lines(docs)
-    emptied = (F.col("n_dropped") > 0) & (F.trim("text") == "")
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"[^\x09-\x0D\x20]")
     kept = kept.filter(~emptied).select(docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast(kept.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
