@@ -26,7 +26,8 @@ BAD_VALUE = "bad_value"
 QUARANTINED = [MISSING_FIELD, BAD_TIME]
 
 
-def _fields(line: Column) -> tuple[Column, Column, Column, Column]:
+def line_fields(line: Column) -> tuple[Column, Column, Column, Column]:
+    """Number of fields of a line, and the first three, stripped."""
     parts = F.split(line, r"\|", -1)
     return (
         F.size(parts),
@@ -48,7 +49,7 @@ def parse_lines(records: DataFrame, line: str = "line") -> DataFrame:
     Each field is split, stripped and converted once; the intermediate
     columns keep Catalyst from repeating the conversions per output column.
     """
-    n, f_sensor, f_time, f_value = _fields(F.col(line))
+    n, f_sensor, f_time, f_value = line_fields(F.col(line))
     fielded = records.withColumns(
         {"_n": n, "sensor": f_sensor, "_minute": parse_minute(f_time), "_number": parse_number(f_value)}
     )
@@ -93,7 +94,7 @@ def storage_fields(records: DataFrame, line: str = "line") -> DataFrame:
     Lines with fewer than three fields give no row.  ``row_key`` is the
     datetime text, ``-``, then the sensor text, so keys sort by time first.
     """
-    n, f_sensor, f_time, f_value = _fields(F.col(line))
+    n, f_sensor, f_time, f_value = line_fields(F.col(line))
     return (
         records.filter(F.col(line).isNotNull() & (n >= 3))
         .withColumn("sensor_text", f_sensor)

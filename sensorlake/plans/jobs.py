@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import cells, daily, feeds, lateness, migration, polls, routing, silences, sites, storage
+from sensorlake.operators import billing, cells, daily, feeds, lateness, migration, polls, presence, repairs, routing, silences, sites, storage, unusual
+from sensorlake.functions import day_end
 from sensorlake.operators.parse import encode_line, storage_fields
 from sensorlake.plans.readings import ReadingsJob
 from sensorlake.session import ensure_session, small_side, work_dir
@@ -190,6 +191,34 @@ def site_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sites.site_daily_profile(job.report(), job.catalog, read_table(spark, tables_dir, "sites"))
 
 
+def billed_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumption of each meter and day without holes, late readings included."""
+    job = readings_job(spark, tables_dir)
+    meters = job.catalogued.filter("kind = 'cumulative' and error is null").withColumn("day_end", day_end("ts"))
+    counters = daily.meter_counters(daily.daily_stats(meters.filter(F.col("day_end") >= F.lit(job.start).cast("timestamp"))))
+    return billing.billable_consumption(counters)
+
+
+def unattended_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy each site used by day, and how much of it while nobody moved there."""
+    job = readings_job(spark, tables_dir)
+    energy = job.after_start(job.accepted.filter("kind = 'interval' and family = 'energy'"))
+    return presence.energy_without_presence(energy, job.catalogued.filter("kind = 'event'"))
+
+
+def unusual_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings far from what their sensor usually reports at that hour of the day."""
+    job = readings_job(spark, tables_dir)
+    readings = job.catalogued.filter("kind in ('gauge', 'interval') and error is null")
+    return unusual.unusual_readings(readings.select(*KEY, "sensor", "ts", "value")).select(*KEY, "sensor", "ts", "value", "usual", "spread")
+
+
+def repaired_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings from lines with a misspelt sensor, another form of time or a decimal comma."""
+    ensure_session(spark)
+    return repairs.repair_readings(read_table(spark, tables_dir, "wire_messages"), read_table(spark, tables_dir, "meter_catalog"))
+
+
 def encoded_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report rows rendered as keyless lines of the aggregated topic."""
     report = daily_report(spark, tables_dir)

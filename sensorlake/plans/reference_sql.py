@@ -567,3 +567,79 @@ SELECT r.metric, r.sensor, r.label, r.day_end, CASE WHEN r.metric = 'AggDay' THE
 FROM closed_report r JOIN meter_catalog c ON c.sensor = r.sensor
 LEFT JOIN own o ON o.sensor = r.sensor AND o.day_end = r.day_end
 WHERE NOT (r.metric = 'AggDayRest' AND c.family = 'energy')"""
+
+BILLED_CONSUMPTION_SQL = f"""WITH {PARSED_CTE},
+counters AS (
+  SELECT sensor, day_end, value AS counter FROM catalogued JOIN parsed USING (topic, partition_id, record_offset, sensor)
+  WHERE kind = 'cumulative' AND error IS NULL AND day_end >= TIMESTAMP '2020-01-01'
+  QUALIFY row_number() OVER (PARTITION BY sensor, day_end
+    ORDER BY ts DESC, catalogued.arrival DESC, partition_id DESC, record_offset DESC) = 1
+),
+days AS (
+  SELECT sensor, unnest(generate_series(min(day_end) + INTERVAL 1 DAY, max(day_end), INTERVAL 1 DAY)) AS day_end
+  FROM counters GROUP BY sensor
+),
+periods AS (
+  SELECT d.sensor, d.day_end,
+    (SELECT max(c.day_end) FROM counters c WHERE c.sensor = d.sensor AND c.day_end < d.day_end) AS from_day,
+    (SELECT min(c.day_end) FROM counters c WHERE c.sensor = d.sensor AND c.day_end >= d.day_end) AS to_day
+  FROM days d
+)
+SELECT p.sensor, p.day_end,
+  CASE WHEN b.counter < a.counter THEN b.counter ELSE b.counter - a.counter END / date_diff('day', from_day, to_day) AS consumption,
+  b.counter < a.counter OR date_diff('day', from_day, to_day) > 1 AS estimated
+FROM periods p
+JOIN counters a ON a.sensor = p.sensor AND a.day_end = from_day
+JOIN counters b ON b.sensor = p.sensor AND b.day_end = to_day"""
+
+UNATTENDED_ENERGY_SQL = f"""WITH {PARSED_CTE},
+motion AS (SELECT DISTINCT site_id, ts FROM catalogued WHERE kind = 'event'),
+energy AS (
+  SELECT e.site_id, e.day_end, e.value, coalesce(m.ts > e.ts - INTERVAL 60 MINUTE, false) AS attended
+  FROM (SELECT * FROM accepted WHERE kind = 'interval' AND family = 'energy' AND day_end > TIMESTAMP '2020-01-01') e
+  ASOF LEFT JOIN motion m ON m.site_id = e.site_id AND m.ts <= e.ts
+  WHERE e.site_id IN (SELECT site_id FROM motion)
+),
+days AS (
+  SELECT site_id, day_end, sum(value) AS energy, coalesce(sum(value) FILTER (NOT attended), 0) AS unattended
+  FROM energy GROUP BY site_id, day_end
+)
+SELECT *, CASE WHEN energy <> 0 THEN unattended / energy END AS unattended_share FROM days"""
+
+UNUSUAL_VALUES_SQL = f"""WITH {PARSED_CTE},
+good AS (
+  SELECT topic, partition_id, record_offset, sensor, ts, value, hour(ts) AS hour
+  FROM catalogued JOIN parsed USING (topic, partition_id, record_offset, sensor)
+  WHERE kind IN ('gauge', 'interval') AND error IS NULL
+),
+centred AS (SELECT *, median(value) OVER (PARTITION BY sensor, hour) AS usual FROM good),
+spreads AS (SELECT *, median(abs(value - usual)) OVER (PARTITION BY sensor, hour) AS spread FROM centred)
+SELECT topic, partition_id, record_offset, sensor, ts, value, usual, spread
+FROM spreads WHERE abs(value - usual) > 8 * spread"""
+
+REPAIRED_READINGS_SQL = f"""WITH {PARSED_CTE},
+respelled AS (
+  SELECT *,
+    CASE WHEN regexp_matches(f_time, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T') THEN replace(f_time, 'T', ' ')
+         WHEN regexp_matches(f_time, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} ')
+         THEN f_time[7:10] || '-' || f_time[4:5] || '-' || f_time[1:2] || f_time[11:] END AS new_time,
+    CASE WHEN len(string_split(f_value, ',')) = 2 THEN replace(f_value, ',', '.') END AS new_value
+  FROM typed WHERE len(f) >= 3
+),
+named AS (
+  SELECT r.*, EXISTS (SELECT 1 FROM meter_catalog c WHERE c.sensor = f_sensor) AS known,
+    (SELECT CASE WHEN count(DISTINCT c.sensor) = 1 THEN min(c.sensor) END
+     FROM meter_catalog c WHERE c.sensor ILIKE replace(replace(f_sensor, '_', '\\_'), '%', '\\%') ESCAPE '\\') AS other_name
+  FROM respelled r
+),
+repaired AS (
+  SELECT topic, partition_id, record_offset, CASE WHEN known THEN f_sensor ELSE other_name END AS sensor,
+    CASE WHEN minute IS NOT NULL THEN minute
+         WHEN regexp_full_match(new_time, {_TIME}) THEN try_strptime(left(new_time, 16), '%Y-%m-%d %H:%M') END AS ts,
+    CASE WHEN number IS NOT NULL THEN number
+         WHEN regexp_full_match(new_value, {_NUMBER}) THEN TRY_CAST(new_value AS DOUBLE) END AS value,
+    NOT known AS renamed, minute IS NULL AS redated, number IS NULL AS revalued
+  FROM named
+)
+SELECT * FROM repaired
+WHERE (renamed OR redated OR revalued) AND sensor IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL"""

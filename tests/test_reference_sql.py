@@ -62,6 +62,10 @@ PAIRS = [
     (jobs.merged_store, sql.MERGED_STORE_SQL),
     (jobs.polled_feeds, sql.POLLED_FEEDS_SQL),
     (jobs.nightly_changes, sql.NIGHTLY_CHANGES_SQL),
+    (jobs.billed_consumption, sql.BILLED_CONSUMPTION_SQL),
+    (jobs.unattended_energy, sql.UNATTENDED_ENERGY_SQL),
+    (jobs.unusual_values, sql.UNUSUAL_VALUES_SQL),
+    (jobs.repaired_readings, sql.REPAIRED_READINGS_SQL),
 ]
 
 
@@ -70,5 +74,5 @@ PAIRS = [
 def test_job_matches_reference_sql(spark, scale, job, reference):
     tables = data_dir(scale)
     rows = assert_same_rows(job(spark, tables), reference, tables)
-    # Two of the appliance panels and the counter chart have no rows in the smallest clean tables.
-    assert rows > 0 or scale == "sf0.001" and job in (jobs.stacked_miac, jobs.miac_stacked_series, jobs.etot_chart)
+    # Two of the appliance panels, the counter chart and energy at sites with motion have no rows in the smallest clean tables.
+    assert rows > 0 or scale == "sf0.001" and job in (jobs.stacked_miac, jobs.miac_stacked_series, jobs.etot_chart, jobs.unattended_energy)
