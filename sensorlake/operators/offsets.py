@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.records import RECORD_KEY
+from sensorlake.operators.records import distinct_records
 from sensorlake.session import small_side
 
 PARTITION = ["topic", "partition_id"]
@@ -55,7 +55,7 @@ def read_intervals(records: DataFrame) -> DataFrame:
 
 def unread_records(records: DataFrame, intervals: DataFrame) -> DataFrame:
     """One row of each record whose offset lies in none of the intervals read before."""
-    records, seen = records.dropDuplicates(RECORD_KEY).alias("r"), small_side(intervals).alias("s")
+    records, seen = distinct_records(records).alias("r"), small_side(intervals).alias("s")
     same = [F.col(f"r.{c}") == F.col(f"s.{c}") for c in PARTITION]
     inside = F.col("r.record_offset").between(F.col("s.first_offset"), F.col("s.last_offset"))
     return records.join(seen, [*same, inside], "left_anti")

@@ -32,7 +32,9 @@ def feed_stream(
     catalog: DataFrame,
 ) -> DataFrame:
     """One row per route and stored log row the route carries."""
-    log = spark.readStream.schema(log_schema).parquet(log_path)
+    # One row per feed; the log is stored by store, so a feed reads only its own part of it.
+    stores = [row.store for row in routes.select("store").distinct().collect()]
+    log = spark.readStream.schema(log_schema).parquet(log_path).filter(F.col("store").isin(stores))
     route_table = small_side(routes.select("route", "store", "local_names"))
     names = small_side(catalog.select(F.col("sensor"), "local_name"))
     rows = (

@@ -7,7 +7,8 @@ every partition has been read past their arrival.  Each micro-batch:
 
 1. drops the records that were read before, however long ago, by the
    intervals of offsets read from each partition;
-2. parses the others, sets unusable lines aside and holds the readings;
+2. parses the others and writes them once, as the records of the step: unusable
+   lines are set aside from there, and its readings are held there;
 3. releases the held readings that arrived before the point that all
    partitions have passed: they are flagged late by what arrived before them,
    and written to the raw and late tables;
@@ -27,7 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions import day_end, minute_key
 from sensorlake.operators import daily, lateness, offsets
-from sensorlake.operators.parse import parse_lines, quarantined, usable
+from sensorlake.operators.parse import QUARANTINED, parse_lines, quarantined, usable
 from sensorlake.operators.records import ARRIVAL_ORDER, RECORD_KEY
 from sensorlake.operators.routing import with_catalog
 from sensorlake.operators.storage import AGGREGATED, LATE, LATE_TABLE_FAMILIES, RAW
@@ -70,9 +71,10 @@ LOG_SCHEMA = (
     "store string, row_key string, sensor string, ts timestamp, value double, version bigint, "
     "arrival timestamp, day date, batch_id bigint"
 )
+# Every record of a step; those of uncatalogued sensors have no family, and only lines set aside are kept as text.
 HELD_SCHEMA = (
     "topic string, partition_id int, record_offset bigint, arrival timestamp, sensor string, ts timestamp, "
-    "value double, family string, kind string, parent string, batch_id bigint"
+    "value double, error string, family string, kind string, parent string, msg_key string, line string, batch_id bigint"
 )
 PROGRESS_SCHEMA = "family string, max_ts timestamp"
 # Up to which arrival readings were released, the first arrival of all (both in microseconds), and the first
@@ -139,7 +141,7 @@ class StreamLayout:
         return self.table(f"_checkpoints/{name}")
 
 
-HELD_COLUMNS = ["topic", "partition_id", "record_offset", "arrival", "sensor", "ts", "value", "family", "kind", "parent"]
+HELD_COLUMNS = [*READING_COLUMNS, "family", "kind", "parent"]
 
 
 def _in_late_table() -> Column:
@@ -148,18 +150,25 @@ def _in_late_table() -> Column:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str], file_format: str = "parquet") -> None:
-    """Publish one batch's rows as partition ``batch_id`` of a table, all at once.
+    """Publish one batch's rows as partition ``batch_id`` of a table, all at once."""
+    write_batch_parts(df.sparkSession, {"": df}, path, batch_id, partitions, file_format)
+
+
+def write_batch_parts(
+    spark: SparkSession, parts: Mapping[str, DataFrame], path: str, batch_id: int, partitions: list[str], file_format: str = "parquet"
+) -> None:
+    """Publish one batch's rows, each part in its own folder of partition ``batch_id``, all at once.
 
     The rows are written beside the tables and moved in with one rename, so
     streams over the table see whole batches.  A batch that was published
     before a failure is left as it is: its replay has the same rows, and new
     files would be read a second time.
     """
-    spark = df.sparkSession
     published = f"{path}/batch_id={batch_id}"
     if not exists(spark, published):
         staged = staging_folder(path)
-        df.write.format(file_format).partitionBy(*partitions).save(staged)
+        for folder, df in parts.items():
+            df.write.format(file_format).partitionBy(*partitions).save(f"{staged}/{folder}".rstrip("/"))
         publish(spark, staged, published)
 
 
@@ -202,6 +211,10 @@ class IngestStream:
                 return spark.read.schema(schema).parquet(f"{path}/batch_id={earlier}")
         return spark.createDataFrame([], schema)
 
+    def _written(self, spark: SparkSession, path: str, schema: str, step: int) -> DataFrame:
+        """The rows that a step wrote to a table."""
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch_id={step}")
+
     def _accepted_log(self, spark: SparkSession, days: list, step: int) -> DataFrame:
         return (
             spark.read.schema(RAW_SCHEMA)
@@ -215,17 +228,15 @@ class IngestStream:
         """Take in one batch of records, and release the readings that all partitions have passed."""
         spark, step = batch.sparkSession, 2 * batch_id
         read_before = self._saved(spark, self.layout.offsets, offsets.INTERVALS_SCHEMA, step)
-        # Parsed once and kept: the quarantine, the held readings and the offsets all need it.
-        parsed = parse_lines(offsets.unread_records(batch, read_before)).persist()
-        try:
-            bad = quarantined(parsed).select(*RECORD_KEY, "arrival", "msg_key", "line", "error")
-            write_batch(bad, self.layout.quarantine, step, [])
-            readings = with_catalog(usable(parsed).select(*READING_COLUMNS), self.catalog)
-            write_batch(readings.select(HELD_COLUMNS), self.layout.held, step, [])
-            intervals = read_before.unionByName(offsets.read_intervals(parsed))
-            write_batch(offsets.join_intervals(intervals).coalesce(1), self.layout.offsets, step, [])
-        finally:
-            parsed.unpersist()
+        parsed = with_catalog(parse_lines(offsets.unread_records(batch, read_before)), self.catalog, "left")
+        aside = [F.when(F.col("error").isin(QUARANTINED), F.col(c)).alias(c) for c in ("msg_key", "line")]
+        # Parsed and written once: the quarantine, the held readings and the offsets all need it.
+        write_batch(parsed.select(*HELD_COLUMNS, *aside), self.layout.held, step, [])
+        records = self._written(spark, self.layout.held, HELD_SCHEMA, step)
+        bad = quarantined(records).select(*RECORD_KEY, "arrival", "msg_key", "line", "error")
+        write_batch(bad, self.layout.quarantine, step, [])
+        intervals = read_before.unionByName(offsets.read_intervals(records))
+        write_batch(offsets.join_intervals(intervals).coalesce(1), self.layout.offsets, step, [])
         self._release(spark, step, ended=False)
 
     def finish(self, spark: SparkSession) -> None:
@@ -240,7 +251,8 @@ class IngestStream:
         """Flag and store the held readings that arrived before all partitions' progress, or all once the input has ended."""
         before = self._saved(spark, self.layout.released, RELEASED_SCHEMA, step).first() or Row(until=None, oldest=None, held_from=0)
         folders = [f"{self.layout.held}/batch_id={s}" for s in range(before.held_from, step + 1, 2)]
-        held = spark.read.schema(HELD_SCHEMA).option("basePath", self.layout.held).parquet(*folders)
+        records = spark.read.schema(HELD_SCHEMA).option("basePath", self.layout.held).parquet(*folders)
+        held = usable(records).filter(F.col("family").isNotNull())
         arrived = F.unix_micros("arrival")
         # Readings of earlier steps that arrived before the last release went out with it.
         waiting = held if before.until is None else held.filter((F.col("batch_id") == step) | (arrived >= before.until))
@@ -275,14 +287,14 @@ class IngestStream:
                 F.col("is_late") | F.coalesce(F.col("prior_max_ts") >= F.col("day_end") + open_until, F.lit(False)),
             )
             .withColumn("row_key", minute_key(F.col("ts"), F.col("sensor")))
-            .select(*RAW_COLUMNS)
-            .persist()
+            .select(*RAW_COLUMNS, F.to_date("day_end").alias("day"))
         )
         try:
-            with_day = classified.withColumn("day", F.to_date("day_end"))
-            write_batch(with_day, self.layout.raw, step, ["day"])
+            write_batch(classified, self.layout.raw, step, ["day"])
+            # What follows reads the few columns it needs from the rows as written.
+            classified = self._written(spark, self.layout.raw, RAW_SCHEMA, step).drop("batch_id")
             if LATE in self.side_tables:
-                write_batch(with_day.filter(_in_late_table()), self.layout.late, step, ["day"])
+                write_batch(classified.filter(_in_late_table()), self.layout.late, step, ["day"])
             progress = (
                 closing.groupBy("family")
                 .agg(F.max("max_ts").alias("batch_max_ts"))
@@ -297,7 +309,6 @@ class IngestStream:
                     self._write_counts(classified, metrics, step)
             write_batch(progress.select("family", "max_ts").coalesce(1), self.layout.progress, step, [])
         finally:
-            classified.unpersist()
             closing.unpersist()
 
     def _write_counts(self, classified: DataFrame, metrics: DataFrame, batch_id: int) -> None:
@@ -381,31 +392,25 @@ class IngestStream:
         counted from the log partitions of the same days written by earlier
         batches, and this batch's rows follow them in arrival order.
         """
-        late = classified.filter(_in_late_table())
-        readings = (
-            classified.withColumn("store", F.lit(RAW))
-            .unionByName(late.withColumn("store", F.lit(LATE)))
-            .withColumn("day", F.to_date("ts"))
-        )
-        days = [r["day"] for r in readings.select("day").distinct().collect()]
-        earlier = spark.createDataFrame([], "store string, row_key string, prior long")
-        if days and exists(spark, self.layout.log):
-            earlier = (
-                spark.read.schema(LOG_SCHEMA)
-                .parquet(self.layout.log)
-                .filter(F.col("store").isin(RAW, LATE) & F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-                .groupBy("store", "row_key")
-                .agg(F.max("version").alias("prior"))
-            )
-        in_batch = Window.partitionBy("store", "row_key").orderBy(*ARRIVAL_ORDER)
-        versioned = (
-            readings.join(earlier, ["store", "row_key"], "left")
-            .withColumn("version", (F.coalesce(F.col("prior"), F.lit(0)) + F.row_number().over(in_batch)).cast("long"))
-            .select("store", "row_key", "sensor", "ts", "value", "version", "arrival", "day")
-        )
+        parts = {}
+        for store, rows in ((RAW, classified), (LATE, classified.filter(_in_late_table()))):
+            rows = rows.select("sensor", "ts", "value", *ARRIVAL_ORDER, F.to_date("ts").alias("day"))
+            # A key is a minute and a sensor.  Rows are put in order by these, as minutes are quick to compare.
+            rows = rows.withColumn("version", F.row_number().over(Window.partitionBy("ts", "sensor").orderBy(*ARRIVAL_ORDER)).cast("long"))
+            if exists(spark, self.layout.log):
+                days = [r["day"] for r in rows.select("day").distinct().collect()]
+                earlier = (
+                    spark.read.schema(LOG_SCHEMA)
+                    .parquet(self.layout.log)
+                    .filter((F.col("store") == store) & F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+                    .groupBy("ts", "sensor")
+                    .agg(F.max("version").alias("prior"))
+                )
+                rows = rows.join(earlier, ["ts", "sensor"], "left").withColumn("version", F.col("version") + F.coalesce("prior", F.lit(0)))
+            row_key = minute_key(F.col("ts"), F.col("sensor")).alias("row_key")
+            parts[f"store={store}"] = rows.select(row_key, "sensor", "ts", "value", "version", "arrival", "day")
         batch_arrival = classified.agg(F.max("arrival")).first()[0]
         closed = metrics.select(
-            F.lit(AGGREGATED).alias("store"),
             minute_key(F.col("day_end"), F.col("label")).alias("row_key"),
             F.col("label").alias("sensor"),
             F.col("day_end").alias("ts"),
@@ -414,7 +419,7 @@ class IngestStream:
             F.lit(batch_arrival).cast("timestamp").alias("arrival"),
             F.to_date("day_end").alias("day"),
         )
-        write_batch(versioned.unionByName(closed), self.layout.log, batch_id, ["store", "day"])
+        write_batch_parts(spark, parts | {f"store={AGGREGATED}": closed}, self.layout.log, batch_id, ["day"])
 
     # Running the stream -----------------------------------------------------------------
 

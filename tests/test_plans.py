@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import data_dir
+from sensorlake.operators.offsets import INTERVALS_SCHEMA, unread_records
 from sensorlake.operators.records import with_arrival_seq
 from sensorlake.plans import jobs
 from sensorlake.sources import WIRE_MESSAGES_SCHEMA
@@ -67,3 +68,9 @@ def test_records_that_arrived_at_once_are_ranked_in_several_tasks(spark):
         assert ranked.agg(F.min("seq"), F.max("seq")).first()[:] == (1, 4000)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_new_records_of_a_stream_are_found_without_sorting_lines(spark, capsys):
+    wire = spark.createDataFrame([], WIRE_MESSAGES_SCHEMA)
+    plan = _plan(unread_records(wire, spark.createDataFrame([], INTERVALS_SCHEMA)), capsys)
+    assert "SortAggregate" not in plan
