@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oracle import data_dir
 from sensorlake.operators.offsets import INTERVALS_SCHEMA, unread_records
-from sensorlake.operators.records import with_arrival_seq
+from sensorlake.operators.records import distinct_records, with_arrival_seq
 from sensorlake.plans import jobs
 from sensorlake.sources import WIRE_MESSAGES_SCHEMA
 
@@ -70,6 +70,14 @@ def test_records_that_arrived_at_once_are_ranked_in_several_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_records_are_dealt_out_before_copies_are_merged(spark, capsys):
+    wire = spark.createDataFrame([], WIRE_MESSAGES_SCHEMA)
+    plan = _plan(distinct_records(wire), capsys)
+    # The plan lists what runs last first.
+    assert plan.index("HashAggregate") < plan.index("Exchange")
+    assert "Aggregate" not in plan[plan.index("Exchange") : plan.index("(1) ")]
+
+
 def test_new_records_of_a_stream_are_found_without_sorting_lines(spark, capsys):
     wire = spark.createDataFrame([], WIRE_MESSAGES_SCHEMA)
     plan = _plan(unread_records(wire, spark.createDataFrame([], INTERVALS_SCHEMA)), capsys)
