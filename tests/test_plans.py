@@ -82,3 +82,8 @@ def test_new_records_of_a_stream_are_found_without_sorting_lines(spark, capsys):
     wire = spark.createDataFrame([], WIRE_MESSAGES_SCHEMA)
     plan = _plan(unread_records(wire, spark.createDataFrame([], INTERVALS_SCHEMA)), capsys)
     assert "SortAggregate" not in plan
+
+
+def test_storage_texts_merge_copies_after_dealing_out_records(spark, capsys):
+    plan = _plan(jobs.storage_texts(spark, data_dir("sf0.001")), capsys)
+    assert "Aggregate" not in plan[plan.index("Exchange") : plan.index("(1) ")]
