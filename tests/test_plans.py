@@ -74,10 +74,18 @@ def test_records_are_dealt_out_before_copies_are_merged(spark, capsys):
     wire = spark.createDataFrame([], WIRE_MESSAGES_SCHEMA)
     plan = _plan(distinct_records(wire), capsys)
     # The plan lists what runs last first.
-    assert plan.index("HashAggregate") < plan.index("Exchange")
+    assert plan.index("Window") < plan.index("Exchange")
     assert "Aggregate" not in plan[plan.index("Exchange") : plan.index("(1) ")]
 
 
+def test_copies_are_found_without_keeping_all_records_in_a_hash_table(spark, capsys):
+    start = dt.datetime(2020, 1, 1)
+    rows = [("energy", 0, 1, start, None, "a"), ("energy", 0, None, start, None, "a"), ("energy", 0, None, start, None, "b")]
+    distinct = distinct_records(spark.createDataFrame(rows * 2, WIRE_MESSAGES_SCHEMA))
+    assert "HashAggregate" not in _plan(distinct, capsys)
+    assert sorted(map(str, distinct.collect())) == sorted(map(str, spark.createDataFrame(rows, WIRE_MESSAGES_SCHEMA).collect()))
+
+
 def test_new_records_of_a_stream_are_found_without_sorting_lines(spark, capsys):
     wire = spark.createDataFrame([], WIRE_MESSAGES_SCHEMA)
     plan = _plan(unread_records(wire, spark.createDataFrame([], INTERVALS_SCHEMA)), capsys)
