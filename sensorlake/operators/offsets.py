@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.records import distinct_records
-from sensorlake.session import small_side
+from sensorlake.session import small_side, work_dir
 
 PARTITION = ["topic", "partition_id"]
 INTERVALS_SCHEMA = "topic string, partition_id int, first_offset bigint, last_offset bigint, newest timestamp"
 INTERVAL_COLUMNS = [*PARTITION, "first_offset", "last_offset", "newest"]
-# Offsets of a partition that are put in order together; a large partition is spread over tasks.
-BLOCK_OFFSETS = 1_000_000
+# Offsets of a partition that are looked at together; a large partition is spread over tasks.
+BLOCK_OFFSETS = 10_000
 
 
 def _joined(rows: DataFrame, keys: list[str], run: Column) -> DataFrame:
@@ -41,16 +41,30 @@ def join_intervals(intervals: DataFrame) -> DataFrame:
 
 
 def read_intervals(records: DataFrame) -> DataFrame:
-    """The intervals of offsets that distinct records cover."""
-    offset = F.col("record_offset")
-    block = F.floor(offset / BLOCK_OFFSETS)
+    """The intervals of offsets that distinct records cover.
+
+    A block with as many records as offsets from its first to its last has no
+    gap, which counting tells.  Only the records of the others are put in order.
+    """
+    offset, block = F.col("record_offset"), [*PARTITION, "_block"]
     rows = records.select(
-        *PARTITION, block.alias("_block"), offset.alias("first_offset"), offset.alias("last_offset"), F.col("arrival").alias("newest")
+        *PARTITION,
+        F.floor(offset / BLOCK_OFFSETS).alias("_block"),
+        offset.alias("first_offset"),
+        offset.alias("last_offset"),
+        F.col("arrival").alias("newest"),
     )
+    ends = [F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"), F.max("newest").alias("newest")]
+    work_dir(records.sparkSession)
+    blocks = rows.groupBy(*block).agg(*ends, F.count(F.lit(1)).alias("_records")).checkpoint()
+    whole = F.col("_records") == F.col("last_offset") - F.col("first_offset") + 1
+    intervals, broken = blocks.filter(whole).select(INTERVAL_COLUMNS), blocks.filter(~whole).select(*block)
+    if broken.isEmpty():
+        return join_intervals(intervals)
     # Offsets without a gap between them differ from their rank by the same number.
-    rank = F.row_number().over(Window.partitionBy(*PARTITION, "_block").orderBy("first_offset"))
-    rows = rows.withColumn("_rank", rank)
-    return join_intervals(_joined(rows, [*PARTITION, "_block"], F.col("first_offset") - F.col("_rank")))
+    rank = F.row_number().over(Window.partitionBy(*block).orderBy("first_offset"))
+    ranked = rows.join(small_side(broken), block, "left_semi").withColumn("_rank", rank)
+    return join_intervals(intervals.unionByName(_joined(ranked, block, F.col("first_offset") - F.col("_rank"))))
 
 
 def unread_records(records: DataFrame, intervals: DataFrame) -> DataFrame:

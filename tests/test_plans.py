@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import data_dir
-from sensorlake.operators.offsets import INTERVALS_SCHEMA, unread_records
+from sensorlake.operators.offsets import INTERVALS_SCHEMA, read_intervals, unread_records
 from sensorlake.operators.records import distinct_records, with_arrival_seq
 from sensorlake.plans import jobs
 from sensorlake.sources import WIRE_MESSAGES_SCHEMA
@@ -86,6 +86,18 @@ def test_copies_are_found_without_keeping_all_records_in_a_hash_table(spark, cap
     assert sorted(map(str, distinct.collect())) == sorted(map(str, spark.createDataFrame(rows, WIRE_MESSAGES_SCHEMA).collect()))
 
 
+def test_offsets_without_gaps_are_not_put_in_order(spark, capsys):
+    start = dt.datetime(2020, 1, 1)
+    rows = spark.range(5, 25_000).selectExpr("'energy' AS topic", "0 AS partition_id", "id AS record_offset")
+    rows = rows.withColumn("arrival", F.lit(start))
+    whole = read_intervals(rows)
+    assert "row_number" not in _plan(whole, capsys)
+    assert [r[:4] for r in whole.collect()] == [("energy", 0, 5, 24_999)]
+    gaps = read_intervals(rows.filter("record_offset NOT IN (7, 9999, 10000, 20001)"))
+    found = sorted((r.first_offset, r.last_offset) for r in gaps.collect())
+    assert found == [(5, 6), (8, 9998), (10_001, 20_000), (20_002, 24_999)]
+
+
 def test_new_records_of_a_stream_are_found_without_sorting_lines(spark, capsys):
     wire = spark.createDataFrame([], WIRE_MESSAGES_SCHEMA)
     plan = _plan(unread_records(wire, spark.createDataFrame([], INTERVALS_SCHEMA)), capsys)
