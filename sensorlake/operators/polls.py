@@ -18,6 +18,7 @@ from operator import add
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions import minute_key
 from sensorlake.operators.feeds import START_CURSOR, carries, with_local_name
 from sensorlake.session import stage_table
 from sensorlake.sources.published import PartedTable, SavedRuns
@@ -51,7 +52,9 @@ class Visits:
             rows = rows.filter(written > F.lit(self.last).cast("timestamp"))
         missed = [(written > F.lit(t).cast("timestamp")).cast("int") for t in self.times]
         visit = reduce(add, missed, F.lit(self.first)).alias("visit")
-        return rows.groupBy("store", "row_key", "sensor", "ts", visit).agg(F.max_by("value", "version").alias("value"))
+        # A key is a minute and a sensor, which are shorter to group by than its text.
+        latest = rows.groupBy("store", "sensor", "ts", visit).agg(F.max_by("value", "version").alias("value"))
+        return latest.withColumn("row_key", minute_key(F.col("ts"), F.col("sensor")))
 
     def saved(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([(self.first + len(self.times) - 1, self.times[-1])], VISITS_SCHEMA)
@@ -90,10 +93,10 @@ class FeedPolls:
         # Keys begin with the row's minute, so the day prunes the scan of tables stored by day.
         rows = versions.filter((F.col("row_key") >= least) & (F.to_date("ts").cast("string") >= least[:10]))
         # A key seen before lies behind all cursors, so only its first visit matters.
-        first_seen = visits.values(rows).groupBy("store", "row_key", F.col("sensor").alias("measurement"), "ts").agg(
+        first_seen = visits.values(rows).groupBy("store", F.col("sensor").alias("measurement"), "ts").agg(
             F.min("visit").alias("poll"), F.min_by("value", "visit").alias("value")
         )
-        first_seen = stage_table(first_seen, "polled")
+        first_seen = stage_table(first_seen.withColumn("row_key", minute_key(F.col("ts"), F.col("measurement"))), "polled")
         tops = {(r.store, r.poll): r.top for r in first_seen.groupBy("store", "poll").agg(F.max("row_key").alias("top")).collect()}
         stores, starts = {r.route: r.store for r in self.routes.select("route", "store").collect()}, []
         for poll in visits.numbered():
