@@ -49,6 +49,14 @@ def test_late_rows_are_those_arriving_after_their_day_closed(spark):
     assert late == [14, 16]
 
 
+def test_offsets_decide_between_readings_of_the_same_millisecond(spark):
+    days = ["2020-01-01 12:00", "2020-01-04 00:01", "2020-01-01 13:00"]
+    records = wire(spark, [line("W1", ts, 1) for ts in days]).withColumn("arrival", F.lit(dt.datetime(2020, 1, 4)))
+    job = ReadingsJob(records, catalog(spark, [("W1", "water", "interval", None)]))
+    late = {r.record_offset: r.is_late for r in job.classified.collect()}
+    assert late == {1: False, 2: False, 3: True}
+
+
 def test_water_metrics(spark):
     job = _job(spark, WATER_LINES, WATER)
     got = _metrics(job.report())

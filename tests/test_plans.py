@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import data_dir
+from sensorlake.operators import polls, storage
 from sensorlake.operators.offsets import INTERVALS_SCHEMA, read_intervals, unread_records
 from sensorlake.operators.records import distinct_records, with_arrival_seq
 from sensorlake.plans import jobs
 from sensorlake.sources import WIRE_MESSAGES_SCHEMA
+from sensorlake.sources.published import SavedRuns
 
 
 def _plan(df, capsys) -> str:
@@ -86,6 +88,17 @@ def test_copies_are_found_without_keeping_all_records_in_a_hash_table(spark, cap
     assert sorted(map(str, distinct.collect())) == sorted(map(str, spark.createDataFrame(rows, WIRE_MESSAGES_SCHEMA).collect()))
 
 
+def test_stored_versions_are_grouped_without_the_text_of_their_key(spark, job, capsys, tmp_path):
+    view = _plan(storage.latest_versions(storage.raw_rows(job.classified)), capsys)
+    visits = polls.Visits(SavedRuns(spark, str(tmp_path)), jobs.NIGHTS)
+    schema = "store string, row_key string, sensor string, ts timestamp, value double, written timestamp, version bigint"
+    nightly = _plan(visits.values(spark.createDataFrame([], schema)), capsys)
+    for plan in (view, nightly):
+        keys = [line for line in plan.splitlines() if line.startswith("Keys")]
+        assert any("sensor" in line for line in keys)
+        assert not any("row_key" in line for line in keys)
+
+
 def test_offsets_without_gaps_are_not_put_in_order(spark, capsys):
     start = dt.datetime(2020, 1, 1)
     rows = spark.range(5, 25_000).selectExpr("'energy' AS topic", "0 AS partition_id", "id AS record_offset")
