@@ -88,6 +88,12 @@ def test_copies_are_found_without_keeping_all_records_in_a_hash_table(spark, cap
     assert sorted(map(str, distinct.collect())) == sorted(map(str, spark.createDataFrame(rows, WIRE_MESSAGES_SCHEMA).collect()))
 
 
+def test_copies_are_found_in_one_pass_over_the_sorted_rows(spark, capsys):
+    plan = _plan(distinct_records(spark.createDataFrame([], WIRE_MESSAGES_SCHEMA)), capsys)
+    assert "Window" in plan
+    assert "WindowGroupLimit" not in plan
+
+
 def test_stored_versions_are_grouped_without_the_text_of_their_key(spark, job, capsys, tmp_path):
     view = _plan(storage.latest_versions(storage.raw_rows(job.classified)), capsys)
     visits = polls.Visits(SavedRuns(spark, str(tmp_path)), jobs.NIGHTS)
