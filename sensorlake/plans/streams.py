@@ -91,12 +91,12 @@ def _families(spark: SparkSession, tables_dir: str) -> list[str]:
 
 def _run_windows(spark: SparkSession, tables_dir: str, build, name: str) -> DataFrame:
     layout = run_ingest(spark, tables_dir, side_tables=())
-    outputs = []
+    queries = {}
     for family in _families(spark, tables_dir):
         stream = build(windows.accepted_stream(spark, layout.raw, RAW_SCHEMA), family)
-        path = layout.table(f"{name}/{family}")
-        windows.run_to_end(stream, path, layout.checkpoint(f"{name}_{family}"))
-        outputs.append(spark.read.schema(METRICS_SCHEMA).parquet(path))
+        queries[layout.table(f"{name}/{family}")] = (stream, layout.checkpoint(f"{name}_{family}"))
+    windows.run_all_to_end(queries)
+    outputs = [spark.read.schema(METRICS_SCHEMA).parquet(path) for path in queries]
     result = outputs[0]
     for more in outputs[1:]:
         result = result.unionByName(more)

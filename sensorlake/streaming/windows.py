@@ -14,6 +14,8 @@ exactly when the day closes.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -140,9 +142,9 @@ def residual_window(accepted: DataFrame, family: str, delay_days: int = lateness
     )
 
 
-def run_to_end(stream: DataFrame, path: str, checkpoint: str, *partitions: str) -> StreamingQuery:
-    """Append a stream to Parquet at ``path`` until its input is exhausted."""
-    query = (
+def start_to_end(stream: DataFrame, path: str, checkpoint: str, *partitions: str) -> StreamingQuery:
+    """Start to append a stream to Parquet at ``path``, which goes on until its input is exhausted."""
+    return (
         stream.writeStream.outputMode("append")
         .format("parquet")
         .option("path", path)
@@ -151,5 +153,25 @@ def run_to_end(stream: DataFrame, path: str, checkpoint: str, *partitions: str)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def run_to_end(stream: DataFrame, path: str, checkpoint: str, *partitions: str) -> StreamingQuery:
+    """Append a stream to Parquet at ``path`` until its input is exhausted."""
+    query = start_to_end(stream, path, checkpoint, *partitions)
     query.awaitTermination()
     return query
+
+
+def run_all_to_end(streams: Mapping[str, tuple[DataFrame, str]]) -> None:
+    """Append each stream to Parquet at its path, all at the same time; each has a checkpoint of its own.
+
+    A query spends much of its time on small tasks that save its state, and others can
+    use the cluster meanwhile.  If one fails, the others are stopped.
+    """
+    queries = [start_to_end(stream, path, checkpoint) for path, (stream, checkpoint) in streams.items()]
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()

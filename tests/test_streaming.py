@@ -129,3 +129,18 @@ def test_native_windows_equal_closed_report(spark, tmp_path):
             )
             got |= _as_set(daily.drop_warmup(spark.read.parquet(path)))
     assert got == _as_set(_expected(spark, rows).report_closed())
+
+
+def test_windows_of_all_families_run_at_the_same_time(monkeypatch):
+    events = []
+
+    class Query:
+        def awaitTermination(self):
+            events.append("wait")
+
+        def stop(self):
+            events.append("stop")
+
+    monkeypatch.setattr(windows, "start_to_end", lambda *_: events.append("start") or Query())
+    windows.run_all_to_end({"water": (None, "a"), "energy": (None, "b")})
+    assert events == ["start", "start", "wait", "wait", "stop", "stop"]
