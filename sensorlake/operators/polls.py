@@ -56,6 +56,19 @@ class Visits:
         latest = rows.groupBy("store", "sensor", "ts", visit).agg(F.max_by("value", "version").alias("value"))
         return latest.withColumn("row_key", minute_key(F.col("ts"), F.col("sensor")))
 
+    def first_values(self, versions: DataFrame) -> DataFrame:
+        """Each key with the ``poll`` that sees it first, and its latest value then.
+
+        Few keys have several versions, so grouping before a shuffle saves little:
+        versions are dealt out by their key once, which serves both groupings.
+        """
+        seen = self.values(versions.repartition("store", "sensor", "ts"))
+        # A key seen before lies behind all cursors, so only its first visit matters.
+        first = seen.groupBy("store", F.col("sensor").alias("measurement"), "ts").agg(
+            F.min("visit").alias("poll"), F.min_by("value", "visit").alias("value")
+        )
+        return first.withColumn("row_key", minute_key(F.col("ts"), F.col("measurement")))
+
     def saved(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([(self.first + len(self.times) - 1, self.times[-1])], VISITS_SCHEMA)
 
@@ -92,11 +105,7 @@ class FeedPolls:
         least = min(cursors.values())
         # Keys begin with the row's minute, so the day prunes the scan of tables stored by day.
         rows = versions.filter((F.col("row_key") >= least) & (F.to_date("ts").cast("string") >= least[:10]))
-        # A key seen before lies behind all cursors, so only its first visit matters.
-        first_seen = visits.values(rows).groupBy("store", F.col("sensor").alias("measurement"), "ts").agg(
-            F.min("visit").alias("poll"), F.min_by("value", "visit").alias("value")
-        )
-        first_seen = stage_table(first_seen.withColumn("row_key", minute_key(F.col("ts"), F.col("measurement"))), "polled")
+        first_seen = stage_table(visits.first_values(rows), "polled")
         tops = {(r.store, r.poll): r.top for r in first_seen.groupBy("store", "poll").agg(F.max("row_key").alias("top")).collect()}
         stores, starts = {r.route: r.store for r in self.routes.select("route", "store").collect()}, []
         for poll in visits.numbered():

@@ -105,6 +105,13 @@ def test_stored_versions_are_grouped_without_the_text_of_their_key(spark, job, c
         assert not any("row_key" in line for line in keys)
 
 
+def test_first_seen_versions_are_dealt_out_once(spark, capsys, tmp_path):
+    visits = polls.Visits(SavedRuns(spark, str(tmp_path)), jobs.NIGHTS)
+    schema = "store string, row_key string, sensor string, ts timestamp, value double, written timestamp, version bigint"
+    plan = _plan(visits.first_values(spark.createDataFrame([], schema)), capsys)
+    assert plan.count("hashpartitioning") == 1
+
+
 def test_offsets_without_gaps_are_not_put_in_order(spark, capsys):
     start = dt.datetime(2020, 1, 1)
     rows = spark.range(5, 25_000).selectExpr("'energy' AS topic", "0 AS partition_id", "id AS record_offset")
